@@ -18,3 +18,22 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
+
+
+def point_in_polygon(lon: Column, lat: Column, ring: Column) -> Column:
+    """Ray-crossing test of a point against a closed ring ARRAY<STRUCT<lon, lat>>.
+
+    Counts edges crossed by a ray running east from the point; odd means inside.
+    Runs as a SQL higher-order function, so it stays in the JVM.
+    """
+    nxt = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
+    edges = F.arrays_zip(ring.alias("a"), nxt.alias("b"))
+
+    def crosses(acc, e):
+        ax, ay = e["a"]["lon"], e["a"]["lat"]
+        bx, by = e["b"]["lon"], e["b"]["lat"]
+        straddles = (ay > lat) != (by > lat)
+        x_cross = ax + (lat - ay) * (bx - ax) / (by - ay)
+        return acc + F.when(straddles & (lon < x_cross), 1).otherwise(0)
+
+    return F.aggregate(edges, F.lit(0), crosses) % 2 == 1
