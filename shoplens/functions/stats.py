@@ -109,8 +109,7 @@ def t_quantile_np(p: np.ndarray, dof: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(dof) & (dof > 0), out, np.nan)
 
 
-@F.pandas_udf("double")
-def _t_quantile_udf(p: pd.Series, dof: pd.Series) -> pd.Series:
+def _t_quantile_series(p: pd.Series, dof: pd.Series) -> pd.Series:
     mask = p.notna() & dof.notna()
     out = pd.Series(np.nan, index=p.index)
     if mask.any():
@@ -121,5 +120,5 @@ def _t_quantile_udf(p: pd.Series, dof: pd.Series) -> pd.Series:
 def t_quantile(p: Column | float, dof: Column) -> Column:
     """Column of the ``p`` quantile of Student's t; null where ``dof`` is null."""
     pc = p if isinstance(p, Column) else F.lit(float(p))
-    q = _t_quantile_udf(pc, dof)
+    q = F.pandas_udf(_t_quantile_series, "double")(pc, dof)
     return F.when(dof.isNotNull() & ~F.isnan(dof), F.when(~F.isnan(q), q))
