@@ -90,3 +90,34 @@ def tenure_histogram_by_company(spark: SparkSession, base_dir: str, width: int =
     return per_bin.withColumn("_quitters", total).where(F.col("bin_lo").isNotNull()) \
         .select("company_id", F.col("bin_lo").cast("int").alias("bin_lo"), "n",
                 (100.0 * F.col("n") / F.col("_quitters")).alias("pct"))
+
+
+# ---- models ------------------------------------------------------------------
+
+QUIT_NUMERIC = ["seniority", "salary"]
+QUIT_CATEGORICAL = ["company_id", "dept"]
+
+
+def quit_model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees with tenure flags joined back to seniority and salary; null salaries dropped."""
+    t = employee_tenure(spark, base_dir).select("employee_id", "company_id", "dept", "quit")
+    e = read_unique(spark, base_dir, "employees").select("employee_id", "seniority", "salary")
+    return t.join(e, "employee_id").where(F.col("salary").isNotNull())
+
+
+def employee_quit_model(spark: SparkSession, base_dir: str, max_depth: int = 8) -> DataFrame:
+    """Random forest predicting quits from company, department, seniority and salary; holdout scores."""
+    from ..operators import models
+    from .modeling import prepare
+    p = prepare(quit_model_rows(spark, base_dir), "employee_id", "quit", QUIT_NUMERIC, QUIT_CATEGORICAL)
+    m = models.fit_forest(p.train, num_trees=50, max_depth=max_depth)
+    s = m.transform(p.test)
+    prob = models.positive_probability(s)
+    return s.select("employee_id", F.col("label").cast("int").alias("label"), prob.alias("probability"),
+                    (prob > 0.5).cast("int").alias("prediction"))
+
+
+def employee_knn_select_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation accuracy of k-nearest-neighbour quit prediction for k = 2..9, smallest best k chosen."""
+    from .visitors import knn_select_k
+    return knn_select_k(quit_model_rows(spark, base_dir), "employee_id", "quit", QUIT_NUMERIC, QUIT_CATEGORICAL)
