@@ -175,3 +175,107 @@ def spend_density_by_hour(spark: SparkSession, base_dir: str, points: int = 64,
     """Gaussian kernel density of amounts per UTC hour of day, on a grid cut at each hour's range."""
     t = unique_txns(spark, base_dir).select(F.hour("date").alias("hour"), "transaction_dollar_amount")
     return distributions.group_density(t, "transaction_dollar_amount", ["hour"], points, fine_bins)
+
+
+# ---- clustering ----------------------------------------------------------------
+
+KMEANS_FEATURES = ["transaction_dollar_amount", "hour", "Long", "Lat"]
+DBSCAN_EPS = 0.05  # degrees
+DBSCAN_MIN_POINTS = 20
+
+
+def located_txns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unique transactions with coordinates."""
+    return unique_txns(spark, base_dir).where(F.col("Long").isNotNull() & F.col("Lat").isNotNull())
+
+
+def kmeans_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """txn_id and a vector of amount, UTC hour, longitude and latitude, each z-scored over the input."""
+    from ..operators.features import fit_encoding
+    t = located_txns(spark, base_dir).withColumn("hour", F.hour("date"))
+    enc = fit_encoding(t, KMEANS_FEATURES, [])
+    return enc.transform(t, ["txn_id"]).cache()
+
+
+def txn_kmeans_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 1234) -> DataFrame:
+    """k-means cluster (0..k-1) of every located transaction on standardized amount, hour and coordinates."""
+    from ..operators import clustering
+    x = kmeans_input(spark, base_dir)
+    m = clustering.fit_kmeans(x, k, seed)
+    return m.transform(x).select("txn_id", F.col("prediction").cast("int").alias("cluster"))
+
+
+def kmeans_silhouette_sweep(spark: SparkSession, base_dir: str, ks=range(2, 8), seed: int = 1234,
+                            sample_rows: int = 20000) -> DataFrame:
+    """Within-cluster sum of squares and mean Euclidean silhouette of k-means for each k.
+
+    Silhouettes are computed exactly on a seeded sample of ``sample_rows``
+    transactions (all of them when fewer), against the sample's own points;
+    all k share each block's distance matrix.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    from ..operators import clustering, neighbors, sampling
+    x = kmeans_input(spark, base_dir)
+    fits = {k: clustering.fit_kmeans(x, k, seed) for k in ks}
+    sample = sampling.smallest_by_hash(x, "txn_id", sample_rows, seed)
+    labelled = sample.withColumn("_f", vector_to_array("features"))
+    cols = []
+    for k, m in fits.items():
+        labelled = m.setPredictionCol(f"k{k}").transform(labelled)
+        cols.append(f"k{k}")
+    labelled = labelled.select("txn_id", "_f", *cols)
+    sil = neighbors.silhouette(labelled, "txn_id", "_f", cols)
+    means = sil.groupBy("labeling").agg(F.avg("silhouette").alias("silhouette"))
+    ks_list = list(fits)
+    wss = spark.createDataFrame([(i, int(k), float(fits[k].summary.trainingCost)) for i, k in enumerate(ks_list)],
+                                "labeling int, k int, within_ss double")
+    return wss.join(means, "labeling").select("k", "within_ss", "silhouette")
+
+
+def txn_silhouette(spark: SparkSession, base_dir: str, day: str = "2016-01-15") -> DataFrame:
+    """Exact Euclidean silhouette of one day's transaction locations, clustered by cardholder state."""
+    from ..operators import neighbors, ranking
+    t = located_txns(spark, base_dir).where(F.to_date("date") == F.to_date(F.lit(day)))
+    h = read_table(spark, base_dir, "cardholders").select("credit_card", F.col("state").alias("cluster"))
+    pts = t.join(h, "credit_card").where(F.col("cluster").isNotNull()) \
+        .select("txn_id", "cluster", F.array("Long", "Lat").alias("_f"))
+    sil = neighbors.silhouette(pts, "txn_id", "_f", ["cluster"]).select("txn_id", "cluster", "silhouette")
+    ranked = ranking.global_rank(sil, [F.col("silhouette").desc(), F.col("txn_id").asc()], "rank_in_cluster",
+                                 partition_by=["cluster"])
+    mean = sil.select(F.avg("silhouette")).scalar()
+    return ranked.select("txn_id", "cluster", "silhouette", "rank_in_cluster", mean.alias("mean_silhouette"))
+
+
+def txn_dbscan(spark: SparkSession, base_dir: str, eps: float = DBSCAN_EPS,
+               min_points: int = DBSCAN_MIN_POINTS) -> DataFrame:
+    """Density clusters of transaction locations (noise -1), core flags and the number of clusters."""
+    from ..operators import clustering
+    lab = clustering.dbscan_labels(located_txns(spark, base_dir), "txn_id", "Long", "Lat", eps, min_points).cache()
+    n = lab.where(F.col("is_core")).select(F.countDistinct("cluster")).scalar()
+    return lab.withColumn("n_clusters", n)
+
+
+def dbscan_k_distance(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Distance from each location to its k-th nearest other point, with its ascending position."""
+    from ..operators import clustering, ranking
+    kd = clustering.kth_neighbor_distance(located_txns(spark, base_dir), "txn_id", "Long", "Lat", k)
+    kd = kd.withColumnRenamed("kd", "k_distance")
+    return ranking.global_rank(kd, [F.col("k_distance").asc_nulls_last(), F.col("txn_id").asc()], "position") \
+        .select("txn_id", "k_distance", F.col("position").cast("long").alias("position"))
+
+
+DBSCAN_SWEEP_EPS = [i / 100 for i in range(1, 26)]  # 0.01 .. 0.25 from integers
+DBSCAN_SWEEP_MIN_POINTS = list(range(3, 21))
+
+
+def dbscan_sweep(spark: SparkSession, base_dir: str, eps_values=None, min_points=None) -> DataFrame:
+    """Clusters, noise points and core points for every radius and minimum-points setting."""
+    from ..operators import clustering
+    pts = located_txns(spark, base_dir).select("txn_id", "Long", "Lat").cache()
+    outs = [clustering.dbscan_summary(pts, "txn_id", "Long", "Lat", e, min_points or DBSCAN_SWEEP_MIN_POINTS)
+            for e in (eps_values or DBSCAN_SWEEP_EPS)]
+    out = outs[0]
+    for o in outs[1:]:
+        out = out.unionByName(o)
+    return out
