@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
+_TRACE = False
 _OFFSET = 1 << 30  # keeps cell coordinates non-negative when packed into one id
 
 
@@ -131,17 +132,16 @@ def dbscan_grid(points: DataFrame, id_col: str, x: str, y: str, eps: float) -> t
         ca, cb = lp["count"].to_numpy(np.int64), rp["count"].to_numpy(np.int64)
         hb = rp["home"].to_numpy(np.int64)
         reach = np.zeros(len(a), dtype=np.int64)
-        best: dict[int, int] = {}
+        col_best = np.zeros(len(b), dtype=np.int64)
         for s in range(0, len(a), 1024):
             d2 = (a[s:s + 1024, 0:1] - b[None, :, 0]) ** 2 + (a[s:s + 1024, 1:2] - b[None, :, 1]) ** 2
             within = d2 <= eps2
             reach[s:s + 1024] = np.where(within, cb[None, :], 0).max(1)
             strength = np.where(within, np.minimum(ca[s:s + 1024, None], cb[None, :]), 0)
-            per_home = pd.DataFrame({"home": np.broadcast_to(hb, strength.shape).ravel(), "st": strength.ravel()})
-            per_home = per_home[per_home["st"] > 0].groupby("home")["st"].max()
-            for h, v in per_home.items():
-                if v > best.get(h, 0):
-                    best[h] = int(v)
+            col_best = np.maximum(col_best, strength.max(0))
+        keep = col_best > 0
+        per_home = pd.Series(col_best[keep]).groupby(hb[keep]).max() if keep.any() else pd.Series([], dtype="int64")
+        best = {int(h): int(v) for h, v in per_home.items()}
         me = int(lp["cell"].iloc[0])
         loc_rows = pd.DataFrame({"kind": np.zeros(len(a), dtype=np.int32), "cell": lp["cell"].to_numpy(np.int64),
                                  "x": a[:, 0], "y": a[:, 1], "other": np.zeros(len(a), dtype=np.int64),
@@ -192,6 +192,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: Sequence[str]
         changed = jump.join(labels.withColumnRenamed("label", "_old"), [*key, "node"]) \
             .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jump
+        if _TRACE:
+            print("components round", r, "changed", changed, flush=True)
         if changed == 0:
             break
     return labels
