@@ -101,3 +101,29 @@ def ad_metric_wide(spark: SparkSession, base_dir: str, metric: str = "shown") ->
     df = read_unique(spark, base_dir, "ad_stats")
     ads = [r[0] for r in df.select("ad").distinct().orderBy("ad").collect()]
     return df.groupBy("date").pivot("ad", ads).agg(F.first(metric)).orderBy("date")
+
+
+# ---- reference SQL (DuckDB, source tables registered as views) ----------------
+
+AD_LEADERBOARD_SQL = """
+WITH a AS (SELECT DISTINCT * FROM ad_stats),
+g AS (SELECT ad, count(*)::BIGINT AS n_days, sum(shown)::BIGINT AS total_shown, sum(clicked)::BIGINT AS total_clicked,
+             sum(converted)::BIGINT AS total_converted, sum(total_revenue) AS total_revenue, count(total_revenue) AS rd
+      FROM a GROUP BY ad)
+SELECT ad, n_days, total_shown, total_clicked, total_converted, total_revenue,
+       CASE WHEN rd > 0 THEN total_revenue / rd END AS mean_daily_revenue,
+       CASE WHEN total_shown > 0 THEN 100.0 * total_clicked / total_shown END AS ctr,
+       CASE WHEN total_clicked > 0 THEN 100.0 * total_converted / total_clicked END AS cvr,
+       CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST,
+                               TRY_CAST(regexp_extract(ad, '_([0-9]+)$', 1) AS BIGINT) ASC NULLS LAST, ad) AS INTEGER) AS revenue_rank
+FROM g
+"""
+
+AD_ROLLING_MEDIAN_SQL = """
+WITH a AS (SELECT DISTINCT ad, date, CAST(shown AS DOUBLE) AS value FROM ad_stats),
+g AS (SELECT ads.ad, ds.date FROM (SELECT DISTINCT ad FROM a) ads, (SELECT DISTINCT date FROM a) ds),
+j AS (SELECT g.ad, g.date, a.value FROM g LEFT JOIN a USING (ad, date))
+SELECT ad, date, value,
+       CASE WHEN count(value) OVER w = 10 THEN median(value) OVER w END AS rolling_median
+FROM j WINDOW w AS (PARTITION BY ad ORDER BY date ROWS BETWEEN 5 PRECEDING AND 4 FOLLOWING)
+"""

@@ -291,3 +291,74 @@ def dbscan_sweep(spark: SparkSession, base_dir: str, eps_values=None, min_points
     rows = [tuple(r) for part in parts for r in part]
     pts.unpersist()
     return spark.createDataFrame(rows, "eps double, min_points int, n_clusters long, n_noise long, n_core long")
+
+
+# ---- reference SQL (DuckDB, source tables registered as views) ----------------
+
+MONTHLY_LIMIT_COMPLIANCE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM card_txns),
+m AS (SELECT credit_card, year(date) AS y, month(date) AS mo,
+             CAST(sum(CAST(transaction_dollar_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS spend
+      FROM t GROUP BY ALL)
+SELECT m.credit_card, CAST(y AS INTEGER) AS year, CAST(mo AS INTEGER) AS month, spend, h.credit_card_limit,
+       spend > h.credit_card_limit AS "over"
+FROM m JOIN cardholders h USING (credit_card)
+"""
+
+CARDS_NEVER_OVER_LIMIT_SQL = f"""
+WITH m AS ({MONTHLY_LIMIT_COMPLIANCE_SQL})
+SELECT credit_card, count(*)::BIGINT AS months_active, count_if("over")::BIGINT AS months_over,
+       count_if("over") = 0 AS never_over
+FROM m GROUP BY credit_card
+"""
+
+MONTH_TO_DATE_SPEND_SQL = """
+WITH t AS (SELECT DISTINCT * FROM card_txns),
+d AS (SELECT credit_card, CAST(date AS DATE) AS txn_date,
+             CAST(sum(CAST(transaction_dollar_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS day_spend
+      FROM t GROUP BY ALL),
+j AS (SELECT d.*, h.credit_card_limit FROM d JOIN cardholders h USING (credit_card)),
+w AS (SELECT *, CAST(sum(day_spend) OVER (PARTITION BY credit_card, year(txn_date), month(txn_date) ORDER BY txn_date
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS month_to_date
+      FROM j)
+SELECT credit_card, txn_date, day_spend, month_to_date, credit_card_limit, month_to_date > credit_card_limit AS above FROM w
+"""
+
+FIRST_LIMIT_BREACH_SQL = f"""
+WITH m AS ({MONTH_TO_DATE_SPEND_SQL})
+SELECT credit_card, CAST(year(txn_date) AS INTEGER) AS year, CAST(month(txn_date) AS INTEGER) AS month,
+       min(txn_date) AS breach_date, arg_min(month_to_date, txn_date) AS month_to_date
+FROM m WHERE above GROUP BY ALL
+"""
+
+DAILY_BREACH_LISTS_SQL = f"""
+WITH b AS ({FIRST_LIMIT_BREACH_SQL})
+SELECT breach_date, list_sort(list_distinct(list(credit_card))) AS cards,
+       CAST(len(list_distinct(list(credit_card))) AS INTEGER) AS n_cards
+FROM b GROUP BY breach_date
+"""
+
+CARD_SPEND_BY_DAY_OF_YEAR_SQL = """
+WITH t AS (SELECT DISTINCT * FROM card_txns)
+SELECT CAST(date AS DATE) AS txn_date, CAST(dayofyear(CAST(date AS DATE)) AS INTEGER) AS day_of_year,
+       count(*)::BIGINT AS n_txns, CAST(sum(CAST(transaction_dollar_amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_spend,
+       avg(transaction_dollar_amount) AS mean_amount
+FROM t GROUP BY 1
+"""
+
+CARD_TXN_ENRICHMENT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM card_txns)
+SELECT t.txn_id, t.credit_card, t.date, t.transaction_dollar_amount, t.Long, t.Lat, h.city, h.state, h.zipcode,
+       h.credit_card_limit, CAST(t.date AS DATE) AS txn_date, CAST(year(t.date) AS INTEGER) AS year,
+       CAST(month(t.date) AS INTEGER) AS month, CAST(hour(t.date) AS INTEGER) AS hour,
+       CAST(dayofyear(t.date) AS INTEGER) AS day_of_year, CAST(isodow(t.date) - 1 AS INTEGER) AS weekday
+FROM t LEFT JOIN cardholders h USING (credit_card)
+"""
+
+CARD_TXN_SAMPLE_SQL = """
+WITH t AS (SELECT DISTINCT txn_id, credit_card, transaction_dollar_amount FROM card_txns),
+h AS (SELECT *, ('0x' || substr(md5('1234:' || CAST(txn_id AS VARCHAR)), 1, 8))::BIGINT AS hv FROM t)
+SELECT 'fraction' AS sample, txn_id, credit_card, transaction_dollar_amount FROM h WHERE hv < 0.05 * 4294967296
+UNION ALL
+SELECT 'exact', txn_id, credit_card, transaction_dollar_amount FROM (SELECT * FROM h ORDER BY hv, txn_id LIMIT 25000)
+"""

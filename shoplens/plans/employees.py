@@ -121,3 +121,27 @@ def employee_knn_select_k(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation accuracy of k-nearest-neighbour quit prediction for k = 2..9, smallest best k chosen."""
     from .visitors import knn_select_k
     return knn_select_k(quit_model_rows(spark, base_dir), "employee_id", "quit", QUIT_NUMERIC, QUIT_CATEGORICAL)
+
+
+# ---- reference SQL (DuckDB, source tables registered as views) ----------------
+
+EMPLOYEE_TENURE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM employees WHERE seniority < 40 AND (quit_date IS NULL OR quit_date >= join_date)),
+t AS (SELECT *, (quit_date IS NOT NULL AND quit_date <= DATE '2015-12-13') AS q FROM e),
+d AS (SELECT *, CASE WHEN q THEN quit_date - join_date ELSE DATE '2015-12-13' - join_date END AS td FROM t)
+SELECT employee_id, company_id, dept, CAST(q AS INTEGER) AS quit, CAST(td AS INTEGER) AS tenure_days,
+       CASE WHEN salary IS NULL OR isnan(salary) THEN NULL WHEN salary < 50000 THEN '<50k' WHEN salary < 150000 THEN '50k-150k'
+            WHEN salary < 250000 THEN '150k-250k' ELSE '250k+' END AS salary_band,
+       CASE WHEN td < 365 THEN '<1y' WHEN td < 730 THEN '1-2y' WHEN td < 1095 THEN '2-3y' WHEN td < 1460 THEN '3-4y'
+            WHEN td < 1825 THEN '4-5y' ELSE '5y+' END AS tenure_band,
+       CASE WHEN seniority < 5 THEN '<5' WHEN seniority < 10 THEN '5-9' WHEN seniority < 20 THEN '10-19' ELSE '20+' END AS seniority_band
+FROM d
+"""
+
+EMPLOYEE_HEADCOUNT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM employees WHERE quit_date IS NULL OR quit_date >= join_date),
+d AS (SELECT CAST(unnest(generate_series(DATE '2011-01-24', DATE '2015-12-13', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT company_id, day, count(*)::BIGINT AS headcount
+FROM e JOIN d ON d.day >= e.join_date AND (e.quit_date IS NULL OR d.day <= e.quit_date)
+GROUP BY ALL
+"""

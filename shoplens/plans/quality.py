@@ -96,3 +96,17 @@ def holdout_assignment(spark: SparkSession, base_dir: str, seed: int = 1234) ->
         ids = read_table(spark, base_dir, t).select(F.col(idc).alias("id")).where(F.col("id").isNotNull()).distinct()
         outs.append(ids.select(F.lit(t).alias("table_name"), "id", split_column("id", seed=seed).alias("split")))
     return _union(outs)
+
+
+# ---- reference SQL (DuckDB, source tables registered as views) ----------------
+
+HOLDOUT_ASSIGNMENT_SQL = """
+WITH ids AS (SELECT DISTINCT 'visitors' AS table_name, visitor_id AS id FROM visitors
+             UNION ALL SELECT DISTINCT 'employees', employee_id FROM employees
+             UNION ALL SELECT DISTINCT 'purchases', user_id FROM purchases
+             UNION ALL SELECT DISTINCT 'emails_sent', email_id FROM emails_sent)
+SELECT table_name, id,
+       CASE WHEN ('0x' || substr(md5('1234:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT < 4294967296 // 3
+            THEN 'test' ELSE 'train' END AS split
+FROM ids WHERE id IS NOT NULL
+"""

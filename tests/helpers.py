@@ -22,9 +22,9 @@ def _norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        return v
     if hasattr(v, "as_tuple") and hasattr(v, "quantize"):
-        return round(float(v), digits)
+        return float(v)
     if isinstance(v, list):
         return tuple(_norm(x, digits) for x in v)
     return v
@@ -32,8 +32,7 @@ def _norm(v, digits=6):
 
 def rows_of(spark_df, cols=None):
     cols = cols or spark_df.columns
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()),
-                  key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted((tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()), key=_key)
 
 
 def sql_rows(con, sql, cols):
@@ -41,7 +40,12 @@ def sql_rows(con, sql, cols):
     names = rel.columns
     idx = [names.index(c) for c in cols]
     out = [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=_key)
+
+
+def _key(t):
+    return tuple((x is None, round(x, 6) if isinstance(x, float) else str(x)) if not isinstance(x, float)
+                 else (False, round(x, 6)) for x in t)
 
 
 def assert_same(spark_df, con, sql, cols=None):
@@ -49,4 +53,12 @@ def assert_same(spark_df, con, sql, cols=None):
     a, b = rows_of(spark_df, cols), sql_rows(con, sql, cols)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+        assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), f"{x} != {y}"
+
+
+def _close(p, q):
+    if isinstance(p, float) and isinstance(q, (float, int)) and not isinstance(q, bool):
+        return math.isclose(p, q, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(q, float) and isinstance(p, int) and not isinstance(p, bool):
+        return math.isclose(p, q, rel_tol=1e-9, abs_tol=1e-9)
+    return p == q
