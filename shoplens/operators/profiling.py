@@ -123,7 +123,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], table_name: str) -> D
     a = df.agg(*aggs)
     entries = []
     for i, (ca, cb) in enumerate(pairs):
-        r = F.when(F.col(f"_n{i}") >= 2, F.least(F.greatest(F.col(f"_r{i}"), F.lit(-1.0)), F.lit(1.0)))
+        raw = F.col(f"_r{i}")
+        # clamp rounding overshoot; when() keeps a null correlation null (least/greatest would not)
+        clamped = F.when(raw > 1.0, F.lit(1.0)).when(raw < -1.0, F.lit(-1.0)).otherwise(raw)
+        r = F.when(F.col(f"_n{i}") >= 2, clamped)
         entries.append(F.struct(F.lit(ca).alias("col_a"), F.lit(cb).alias("col_b"), F.col(f"_n{i}").alias("n"), r.alias("corr")))
         if ca != cb:
             entries.append(F.struct(F.lit(cb).alias("col_a"), F.lit(ca).alias("col_b"), F.col(f"_n{i}").alias("n"), r.alias("corr")))
