@@ -254,26 +254,44 @@ def _border_clusters(border: DataFrame, cores: DataFrame, eps: float) -> DataFra
     return _by_cell(left, right, pick, "x double, y double, cluster long")
 
 
-def dbscan_summary(points: DataFrame, id_col: str, x: str, y: str, eps: float,
-                   min_points: Sequence[int]) -> DataFrame:
-    """Cluster, noise and core counts at one radius for several minimum-points settings.
-
-    The neighbour structure is computed once; components for every setting
-    run together, keyed by the setting.
+def dbscan_summary(points: DataFrame, id_col: str, x: str, y: str, eps_values: Sequence[float],
+                   min_points: Sequence[int], parallelism: int = 4) -> DataFrame:
+    """Cluster, noise and core counts for every (radius, minimum-points) setting.
+
+    Each radius needs its own grid; the grids are built as concurrent jobs
+    and cached. Every minimum-points setting of a radius shares its grid, and
+    the connected components of all settings run together in one search
+    keyed by (eps, min_points), so the number of rounds is that of the
+    slowest setting rather than the sum over settings.
     """
-    locations, links = dbscan_grid(points, id_col, x, y, eps)
+    from concurrent.futures import ThreadPoolExecutor
+    from functools import reduce
+
+    def grid(e: float):
+        locs, links = dbscan_grid(points, id_col, x, y, e)
+        locs = locs.withColumn("eps", F.lit(float(e))).cache()
+        links = links.withColumn("eps", F.lit(float(e))).cache()
+        locs.count()
+        links.count()
+        return locs, links
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        grids = list(pool.map(grid, list(eps_values)))
+    locations = reduce(lambda a, b: a.unionByName(b), [g[0] for g in grids])
+    links = reduce(lambda a, b: a.unionByName(b), [g[1] for g in grids])
     ms = F.explode(F.array(*[F.lit(int(m)) for m in min_points])).alias("min_points")
     lm = locations.select("*", ms)
-    counts = lm.groupBy("min_points").agg(
+    counts = lm.groupBy("eps", "min_points").agg(
         F.sum(F.when(F.col("count") >= F.col("min_points"), F.col("w")).otherwise(0)).alias("n_core"),
         F.sum(F.when((F.col("count") < F.col("min_points")) & (F.col("reach") < F.col("min_points")), F.col("w"))
               .otherwise(0)).alias("n_noise"))
-    nodes = lm.where(F.col("count") >= F.col("min_points")).select("min_points", F.col("cell").alias("node")).distinct()
-    edges = links.select("a", "b", "strength", ms).where(F.col("strength") >= F.col("min_points")).select("min_points", "a", "b")
-    comp = connected_components(nodes, edges, key=["min_points"])
-    n_clusters = comp.groupBy("min_points").agg(F.countDistinct("label").alias("n_clusters"))
-    return counts.join(n_clusters, "min_points", "left").select(
-        F.lit(float(eps)).alias("eps"), F.col("min_points").cast("int").alias("min_points"),
+    nodes = lm.where(F.col("count") >= F.col("min_points")).select("eps", "min_points", F.col("cell").alias("node")).distinct()
+    edges = links.select("eps", "a", "b", "strength", ms).where(F.col("strength") >= F.col("min_points")) \
+        .select("eps", "min_points", "a", "b")
+    comp = connected_components(nodes, edges, key=["eps", "min_points"])
+    n_clusters = comp.groupBy("eps", "min_points").agg(F.countDistinct("label").alias("n_clusters"))
+    return counts.join(n_clusters, ["eps", "min_points"], "left").select(
+        "eps", F.col("min_points").cast("int").alias("min_points"),
         F.coalesce("n_clusters", F.lit(0)).cast("long").alias("n_clusters"),
         F.col("n_noise").cast("long").alias("n_noise"), F.col("n_core").cast("long").alias("n_core"))
 

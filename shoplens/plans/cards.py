@@ -269,28 +269,12 @@ DBSCAN_SWEEP_EPS = [i / 100 for i in range(1, 26)]  # 0.01 .. 0.25 from integers
 DBSCAN_SWEEP_MIN_POINTS = list(range(3, 21))
 
 
-def dbscan_sweep(spark: SparkSession, base_dir: str, eps_values=None, min_points=None,
-                 parallelism: int = 4) -> DataFrame:
-    """Clusters, noise points and core points for every radius and minimum-points setting.
-
-    Each radius builds its own grid; all minimum-points settings of a radius
-    share it. Radii run as concurrent jobs on the shared session, and the
-    result (one row per setting) is assembled from their summaries.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
+def dbscan_sweep(spark: SparkSession, base_dir: str, eps_values=None, min_points=None) -> DataFrame:
+    """Clusters, noise points and core points for every radius and minimum-points setting."""
     from ..operators import clustering
     pts = located_txns(spark, base_dir).select("txn_id", "Long", "Lat").cache()
-    ms = list(min_points or DBSCAN_SWEEP_MIN_POINTS)
-
-    def one(e: float):
-        return clustering.dbscan_summary(pts, "txn_id", "Long", "Lat", e, ms).collect()
-
-    with ThreadPoolExecutor(parallelism) as pool:
-        parts = list(pool.map(one, list(eps_values or DBSCAN_SWEEP_EPS)))
-    rows = [tuple(r) for part in parts for r in part]
-    pts.unpersist()
-    return spark.createDataFrame(rows, "eps double, min_points int, n_clusters long, n_noise long, n_core long")
+    return clustering.dbscan_summary(pts, "txn_id", "Long", "Lat", list(eps_values or DBSCAN_SWEEP_EPS),
+                                     list(min_points or DBSCAN_SWEEP_MIN_POINTS))
 
 
 # ---- reference SQL (DuckDB, source tables registered as views) ----------------
