@@ -8,7 +8,7 @@ coordinates are merged into one weighted location first, so a location
 holding a large share of all rows costs one row. Neighbour counts and
 cell-to-cell links are computed per cell against the 5 x 5 block of cells
 around it in co-grouped NumPy tasks; connected components of the cell graph
-come from iterated min-label joins with pointer jumping, checkpointed to cut
+come from hook-and-contract rounds with pointer jumping, checkpointed to cut
 the lineage.
 """
 
@@ -93,109 +93,164 @@ def _dist(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 # ---- DBSCAN ----------------------------------------------------------------------
 
-def dbscan_grid(points: DataFrame, id_col: str, x: str, y: str, eps: float) -> tuple[DataFrame, DataFrame]:
-    """Neighbour structure of DBSCAN at radius ``eps`` for every minimum-points setting at once.
-
-    Returns (locations, links). locations: x, y, w, loc_id, cell, count (rows
-    within eps, the location itself included) and reach (the largest count
-    among locations within eps, itself included). links: cell pairs (a, b)
-    and strength, the largest min(count_a, count_b) over location pairs within
-    eps; with min_points m, cores are locations with count >= m and two
-    cells' cores are linked when strength >= m.
+_PAIR_BUDGET = 2_000_000  # location pairs materialized at once inside one task
+
+
+def _pairs_by_key(lp: pd.DataFrame, rp: pd.DataFrame, key: list[str]):
+    """Yield merged (left, right) row pairs sharing ``key``, in chunks of bounded size.
+
+    Left rows are ordered by key and cut where the running number of pairs
+    passes the budget, so a cell holding many locations is split across
+    chunks instead of being paired all at once.
     """
-    side = eps / math.sqrt(2.0)
-    locs = _with_cells(weighted_locations(points, id_col, x, y), side).cache()
-    eps2 = eps * eps * (1 + 1e-12)
+    if len(lp) == 0 or len(rp) == 0:
+        return
+    sizes = rp.groupby(key, sort=False).size().rename("_n").reset_index()
+    lp = lp.merge(sizes, on=key, how="inner")
+    if len(lp) == 0:
+        return
+    lp = lp.sort_values(key, kind="stable")
+    chunk = (lp["_n"].cumsum().to_numpy() - 1) // _PAIR_BUDGET
+    lp = lp.drop(columns="_n")
+    for _, part in lp.groupby(chunk, sort=True):
+        yield part.merge(rp, on=key, suffixes=("", "_b"))
+
+
+def dbscan_grids(points: DataFrame, id_col: str, x: str, y: str,
+                 eps_values: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+    """Neighbour structure of DBSCAN for several radii and every minimum-points setting at once.
+
+    Returns (locations, links), both with an ``eps`` column. locations: eps,
+    x, y, w, loc_id, cell, count (rows within eps, the location itself
+    included) and reach (the largest count among locations within eps,
+    itself included). links: eps, cell pairs (a, b) and strength, the largest
+    min(count_a, count_b) over location pairs within eps; with min_points m,
+    cores are locations with count >= m and two cells' cores are linked when
+    strength >= m. All radii share one shuffle per step: rows are keyed by
+    (eps, cell) and each radius has its own cell side eps / sqrt(2).
+    """
+    eps_arr = F.array(*[F.lit(float(e)) for e in eps_values])
+    base = weighted_locations(points, id_col, x, y).select("*", F.explode(eps_arr).alias("eps"))
+    side = F.col("eps") / F.lit(math.sqrt(2.0))
+    cx = F.floor(F.col("x") / side).cast("long")
+    cy = F.floor(F.col("y") / side).cast("long")
+    locs = base.withColumn("cx", cx).withColumn("cy", cy).withColumn("cell", _cell_id(F.col("cx"), F.col("cy")))
+    key = ["eps", "cell"]
 
     def counts(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        if len(lp) == 0 or len(rp) == 0:
-            return pd.DataFrame({"cell": pd.Series([], dtype="int64"), "x": pd.Series([], dtype=float),
-                                 "y": pd.Series([], dtype=float), "count": pd.Series([], dtype="int64")})
-        a, b = lp[["x", "y"]].to_numpy(float), rp[["x", "y"]].to_numpy(float)
-        wb = rp["w"].to_numpy(float)
-        out = np.zeros(len(a))
-        for s in range(0, len(a), 1024):
-            d2 = (a[s:s + 1024, 0:1] - b[None, :, 0]) ** 2 + (a[s:s + 1024, 1:2] - b[None, :, 1]) ** 2
-            out[s:s + 1024] = ((d2 <= eps2) * wb[None, :]).sum(1)
-        return pd.DataFrame({"cell": lp["cell"].to_numpy(), "x": a[:, 0], "y": a[:, 1], "count": out.astype(np.int64)})
+        outs = []
+        for pr in _pairs_by_key(lp, rp, key):
+            d2 = (pr["x"] - pr["x_b"]) ** 2 + (pr["y"] - pr["y_b"]) ** 2
+            pr = pr[d2.to_numpy() <= (pr["eps"].to_numpy() ** 2) * (1 + 1e-12)]
+            outs.append(pr.groupby(["eps", "cell", "x", "y"], sort=False)["w"].sum().reset_index())
+        if not outs:
+            return pd.DataFrame({"eps": pd.Series([], dtype=float), "cell": pd.Series([], dtype="int64"),
+                                 "x": pd.Series([], dtype=float), "y": pd.Series([], dtype=float),
+                                 "count": pd.Series([], dtype="int64")})
+        out = pd.concat(outs).groupby(["eps", "cell", "x", "y"], sort=False)["w"].sum().reset_index()
+        return out.rename(columns={"w": "count"}).astype({"count": "int64"})
 
-    near = _around(locs.select("x", "y", "w", "cx", "cy", "cell"), 2)
-    cnt = _by_cell(locs.select("cell", "x", "y"), near, counts, "cell long, x double, y double, count long")
-    locs2 = locs.join(cnt, ["cell", "x", "y"]).cache()
+    near = _around(locs.select("eps", "x", "y", "w", "cx", "cy", "cell"), 2).drop("home")
+    cnt = _by_key(locs.select("eps", "cell", "x", "y"), near, key, counts,
+                  "eps double, cell long, x double, y double, count long")
+    locs2 = locs.join(cnt, ["eps", "cell", "x", "y"])
 
     def links(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        if len(lp) == 0 or len(rp) == 0:
-            return pd.DataFrame({"kind": pd.Series([], dtype="int32"), "cell": pd.Series([], dtype="int64"),
-                                 "x": pd.Series([], dtype=float), "y": pd.Series([], dtype=float),
-                                 "other": pd.Series([], dtype="int64"), "strength": pd.Series([], dtype="int64")})
-        a, b = lp[["x", "y"]].to_numpy(float), rp[["x", "y"]].to_numpy(float)
-        ca, cb = lp["count"].to_numpy(np.int64), rp["count"].to_numpy(np.int64)
-        hb = rp["home"].to_numpy(np.int64)
-        reach = np.zeros(len(a), dtype=np.int64)
-        col_best = np.zeros(len(b), dtype=np.int64)
-        for s in range(0, len(a), 1024):
-            d2 = (a[s:s + 1024, 0:1] - b[None, :, 0]) ** 2 + (a[s:s + 1024, 1:2] - b[None, :, 1]) ** 2
-            within = d2 <= eps2
-            reach[s:s + 1024] = np.where(within, cb[None, :], 0).max(1)
-            strength = np.where(within, np.minimum(ca[s:s + 1024, None], cb[None, :]), 0)
-            col_best = np.maximum(col_best, strength.max(0))
-        keep = col_best > 0
-        per_home = pd.Series(col_best[keep]).groupby(hb[keep]).max() if keep.any() else pd.Series([], dtype="int64")
-        best = {int(h): int(v) for h, v in per_home.items()}
-        me = int(lp["cell"].iloc[0])
-        loc_rows = pd.DataFrame({"kind": np.zeros(len(a), dtype=np.int32), "cell": lp["cell"].to_numpy(np.int64),
-                                 "x": a[:, 0], "y": a[:, 1], "other": np.zeros(len(a), dtype=np.int64),
-                                 "strength": reach})
-        nl = len(best)
-        link_rows = pd.DataFrame({"kind": np.ones(nl, dtype=np.int32), "cell": np.full(nl, me, dtype=np.int64),
-                                  "x": np.full(nl, np.nan), "y": np.full(nl, np.nan),
-                                  "other": np.array(list(best.keys()), dtype=np.int64),
-                                  "strength": np.array(list(best.values()), dtype=np.int64)})
+        reach, strong = [], []
+        for pr in _pairs_by_key(lp, rp, key):
+            d2 = (pr["x"] - pr["x_b"]) ** 2 + (pr["y"] - pr["y_b"]) ** 2
+            pr = pr[d2.to_numpy() <= (pr["eps"].to_numpy() ** 2) * (1 + 1e-12)]
+            reach.append(pr.groupby(["eps", "cell", "x", "y"], sort=False)["count_b"].max().reset_index())
+            pr = pr.assign(strength=np.minimum(pr["count"].to_numpy(), pr["count_b"].to_numpy()))
+            pr = pr[pr["home"].to_numpy() != pr["cell"].to_numpy()]
+            strong.append(pr.groupby(["eps", "cell", "home"], sort=False)["strength"].max().reset_index())
+        r = (pd.concat(reach).groupby(["eps", "cell", "x", "y"], sort=False)["count_b"].max().reset_index()
+             if reach else pd.DataFrame({"eps": [], "cell": [], "x": [], "y": [], "count_b": []}))
+        k = (pd.concat(strong).groupby(["eps", "cell", "home"], sort=False)["strength"].max().reset_index()
+             if strong else pd.DataFrame({"eps": [], "cell": [], "home": [], "strength": []}))
+        loc_rows = pd.DataFrame({"kind": np.zeros(len(r), dtype=np.int32), "eps": r["eps"].to_numpy(float),
+                                 "cell": r["cell"].to_numpy(np.int64), "x": r["x"].to_numpy(float),
+                                 "y": r["y"].to_numpy(float), "other": np.zeros(len(r), dtype=np.int64),
+                                 "strength": r["count_b"].to_numpy(np.int64)})
+        link_rows = pd.DataFrame({"kind": np.ones(len(k), dtype=np.int32), "eps": k["eps"].to_numpy(float),
+                                  "cell": k["cell"].to_numpy(np.int64), "x": np.full(len(k), np.nan),
+                                  "y": np.full(len(k), np.nan), "other": k["home"].to_numpy(np.int64),
+                                  "strength": k["strength"].to_numpy(np.int64)})
         return pd.concat([loc_rows, link_rows], ignore_index=True)
 
-    near2 = _around(locs2.select("x", "y", "count", "cx", "cy", "cell"), 2)
-    lk = _by_cell(locs2.select("cell", "x", "y", "count"), near2, links,
-                  "kind int, cell long, x double, y double, other long, strength long").cache()
-    reach = lk.where(F.col("kind") == 0).select("cell", "x", "y", F.col("strength").alias("reach"))
-    locations = locs2.join(reach, ["cell", "x", "y"]).select("x", "y", "w", "loc_id", "cell", "count", "reach")
-    cell_links = lk.where((F.col("kind") == 1) & (F.col("cell") != F.col("other"))).select(
-        F.col("cell").alias("a"), F.col("other").alias("b"), "strength")
+    near2 = _around(locs2.select("eps", "x", "y", "count", "cx", "cy", "cell"), 2) \
+        .withColumnRenamed("count", "count_b")
+    lk = _by_key(locs2.select("eps", "cell", "x", "y", "count"), near2, key, links,
+                 "kind int, eps double, cell long, x double, y double, other long, strength long")
+    lk = lk.checkpoint(eager=True) if _has_checkpoint_dir(points.sparkSession) else lk
+    reach = lk.where(F.col("kind") == 0).select("eps", "cell", "x", "y", F.col("strength").alias("reach"))
+    locations = locs2.join(reach, ["eps", "cell", "x", "y"]) \
+        .select("eps", "x", "y", "w", "loc_id", "cell", "count", "reach")
+    cell_links = lk.where(F.col("kind") == 1).select(
+        "eps", F.col("cell").alias("a"), F.col("other").alias("b"), "strength")
     return locations, cell_links
 
 
+def dbscan_grid(points: DataFrame, id_col: str, x: str, y: str, eps: float) -> tuple[DataFrame, DataFrame]:
+    """Neighbour structure of DBSCAN at one radius (see ``dbscan_grids``), without the eps column."""
+    locations, links = dbscan_grids(points, id_col, x, y, [eps])
+    return locations.drop("eps"), links.drop("eps")
+
+
+def _by_key(left: DataFrame, right: DataFrame, key: list[str], per_bucket, schema: str) -> DataFrame:
+    """Co-group ``left`` and ``right`` by hash buckets of ``key``; ``per_bucket`` pairs rows by key itself."""
+    n_buckets = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lb = left.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(n_buckets)))
+    rb = right.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(n_buckets)))
+
+    def run(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        return per_bucket(lp.drop(columns="_bucket"), rp.drop(columns="_bucket"))
+
+    return lb.groupBy("_bucket").cogroup(rb.groupBy("_bucket")).applyInPandas(run, schema)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, key: Sequence[str] = (),
-                         max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable node id for every node, per ``key`` partition of the graph.
+                         max_rounds: int = 64) -> DataFrame:
+    """Smallest reachable node id (label) for every node, per ``key`` partition of the graph.
 
     ``nodes``: key..., node. ``edges``: key..., a, b (either direction).
-    Each round takes the minimum label over neighbours, then jumps each label
-    to its own label (pointer jumping), so long chains converge in few rounds.
-    Every round's labels are checkpointed to the shared folder: the plan of a
-    round refers to the previous labels twice, so without cutting the
-    lineage it would double in size each round.
+    Hook-and-contract: each round every node of the current graph points to
+    its smallest neighbour (or itself), pointers are jumped until every node
+    points at a root, and the edges are rewritten between roots with
+    self-loops and repeats dropped. Every tree of pointers holds at least two
+    nodes, so the number of nodes with edges at least halves per round and
+    the rounds grow with the logarithm of the graph size. Intermediate tables
+    are checkpointed to the shared folder to cut the lineage.
     """
     key = list(key)
+    ensure_checkpoint_dir(nodes.sparkSession)
+    labels = nodes.select(*key, "node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
     und = edges.select(*key, "a", "b").unionByName(edges.select(*key, F.col("b").alias("a"), F.col("a").alias("b")))
-    spark = nodes.sparkSession
-    und = und.checkpoint(eager=True) if _has_checkpoint_dir(spark) else und
-    labels = nodes.select(*key, "node", F.col("node").alias("label"))
-    ensure_checkpoint_dir(spark)
+    und = und.where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
     for r in range(max_rounds):
-        via = und.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "_lb"), [*key, "b"]) \
-            .groupBy(*key, "a").agg(F.min("_lb").alias("_m")).withColumnRenamed("a", "node")
-        step = labels.join(via, [*key, "node"], "left") \
-            .select(*key, "node", F.least("label", F.coalesce("_m", "label")).alias("label"))
-        jump = step.join(step.select(*key, F.col("node").alias("label"), F.col("label").alias("_ll")),
-                         [*key, "label"], "left") \
-            .select(*key, "node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jump = jump.checkpoint(eager=True)
-        changed = jump.join(labels.withColumnRenamed("label", "_old"), [*key, "node"]) \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jump
-        if _TRACE:
-            print("components round", r, "changed", changed, flush=True)
-        if changed == 0:
+        if und.limit(1).count() == 0:
             break
+        parent = und.groupBy(*key, "a").agg(F.min("b").alias("_m")) \
+            .select(*key, F.col("a").alias("node"), F.least("a", "_m").alias("parent")).checkpoint(eager=True)
+        while True:
+            up = parent.select(*key, F.col("node").alias("parent"), F.col("parent").alias("_pp"))
+            nxt = parent.join(up, [*key, "parent"], "left") \
+                .select(*key, "node", F.coalesce("_pp", "parent").alias("parent")).checkpoint(eager=True)
+            moved = nxt.join(parent.withColumnRenamed("parent", "_old"), [*key, "node"]) \
+                .where(F.col("parent") != F.col("_old")).limit(1).count()
+            parent = nxt
+            if moved == 0:
+                break
+        roots = parent.withColumnRenamed("node", "label")
+        labels = labels.join(roots, [*key, "label"], "left") \
+            .select(*key, "node", F.coalesce("parent", "label").alias("label")).checkpoint(eager=True)
+        pa = parent.select(*key, F.col("node").alias("a"), F.col("parent").alias("_pa"))
+        pb = parent.select(*key, F.col("node").alias("b"), F.col("parent").alias("_pb"))
+        und = und.join(pa, [*key, "a"]).join(pb, [*key, "b"]) \
+            .select(*key, F.col("_pa").alias("a"), F.col("_pb").alias("b")) \
+            .where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
+        if _TRACE:
+            print("components round", r, flush=True)
     return labels
 
 
@@ -255,30 +310,17 @@ def _border_clusters(border: DataFrame, cores: DataFrame, eps: float) -> DataFra
 
 
 def dbscan_summary(points: DataFrame, id_col: str, x: str, y: str, eps_values: Sequence[float],
-                   min_points: Sequence[int], parallelism: int = 4) -> DataFrame:
+                   min_points: Sequence[int]) -> DataFrame:
     """Cluster, noise and core counts for every (radius, minimum-points) setting.
 
-    Each radius needs its own grid; the grids are built as concurrent jobs
-    and cached. Every minimum-points setting of a radius shares its grid, and
-    the connected components of all settings run together in one search
-    keyed by (eps, min_points), so the number of rounds is that of the
-    slowest setting rather than the sum over settings.
+    Each radius has its own grid, but all grids are built in the same
+    shuffles keyed by (eps, cell). Every minimum-points setting of a radius
+    shares its grid, and the connected components of all settings run
+    together in one search keyed by (eps, min_points), so the number of
+    rounds is that of the slowest setting rather than the sum over settings.
     """
-    from concurrent.futures import ThreadPoolExecutor
-    from functools import reduce
-
-    def grid(e: float):
-        locs, links = dbscan_grid(points, id_col, x, y, e)
-        locs = locs.withColumn("eps", F.lit(float(e))).cache()
-        links = links.withColumn("eps", F.lit(float(e))).cache()
-        locs.count()
-        links.count()
-        return locs, links
-
-    with ThreadPoolExecutor(parallelism) as pool:
-        grids = list(pool.map(grid, list(eps_values)))
-    locations = reduce(lambda a, b: a.unionByName(b), [g[0] for g in grids])
-    links = reduce(lambda a, b: a.unionByName(b), [g[1] for g in grids])
+    locations, links = dbscan_grids(points, id_col, x, y, list(eps_values))
+    locations = locations.checkpoint(eager=True)
     ms = F.explode(F.array(*[F.lit(int(m)) for m in min_points])).alias("min_points")
     lm = locations.select("*", ms)
     counts = lm.groupBy("eps", "min_points").agg(

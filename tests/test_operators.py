@@ -223,6 +223,71 @@ def test_dbscan_known_case_and_noise(spark):
     assert out == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: -1}
 
 
+def _brute_dbscan(pts, eps, m):
+    """Plain DBSCAN over all pairs: (labels by id, core ids); clusters named by their smallest core id."""
+    ids = [p[0] for p in pts]
+    nb = {i: [j for j, x2, y2 in pts if (x - x2) ** 2 + (y - y2) ** 2 <= eps * eps * (1 + 1e-12)] for i, x, y in pts}
+    core = {i for i in ids if len(nb[i]) >= m}
+    comp = {}
+    for c in sorted(core):
+        if c in comp:
+            continue
+        stack, seen = [c], {c}
+        while stack:
+            u = stack.pop()
+            for v in nb[u]:
+                if v in core and v not in seen:
+                    seen.add(v)
+                    stack.append(v)
+        for u in seen:
+            comp[u] = min(seen)
+    labels = {}
+    for i in ids:
+        if i in core:
+            labels[i] = comp[i]
+        else:
+            near = [comp[j] for j in nb[i] if j in core]
+            labels[i] = min(near) if near else -1
+    return labels, core
+
+
+def test_dbscan_sweep_matches_brute_force(spark):
+    import random
+    rnd = random.Random(5)
+    pts = []
+    for i in range(160):  # a few dense blobs, a chain and scattered points
+        if i < 60:
+            cx, cy = (0.0, 0.0) if i % 2 else (0.5, 0.2)
+            pts.append((i + 1, cx + rnd.gauss(0, 0.03), cy + rnd.gauss(0, 0.03)))
+        elif i < 100:
+            pts.append((i + 1, 1.0 + 0.02 * (i - 60), 1.0))
+        else:
+            pts.append((i + 1, rnd.uniform(-1, 2), rnd.uniform(-1, 2)))
+    pts.append((500, pts[0][1], pts[0][2]))  # an exact repeat of a location
+    df = spark.createDataFrame(pts, "id long, x double, y double")
+    eps_values, min_points = [0.01, 0.03, 0.05, 0.2], [2, 3, 5, 8]
+    got = {(r["eps"], r["min_points"]): (r["n_clusters"], r["n_noise"], r["n_core"])
+           for r in clustering.dbscan_summary(df, "id", "x", "y", eps_values, min_points).collect()}
+    for e in eps_values:
+        for m in min_points:
+            labels, core = _brute_dbscan(pts, e, m)
+            want = (len({labels[c] for c in core}), sum(1 for v in labels.values() if v == -1), len(core))
+            assert got[(e, m)] == want, (e, m)
+    lab = {r["id"]: r["cluster"] for r in clustering.dbscan_labels(df, "id", "x", "y", 0.05, 3).collect()}
+    assert lab == _brute_dbscan(pts, 0.05, 3)[0]
+
+
+def test_connected_components_long_chain_and_keys(spark):
+    chain = [(1, i, i + 1) for i in range(1, 200)] + [(2, 7, 3), (2, 3, 9), (2, 20, 21)]
+    edges = spark.createDataFrame(chain, "g int, a long, b long")
+    nodes = spark.createDataFrame([(1, i) for i in range(1, 201)] + [(2, n) for n in (3, 7, 9, 20, 21, 40)],
+                                  "g int, node long")
+    got = {(r["g"], r["node"]): r["label"]
+           for r in clustering.connected_components(nodes, edges, key=["g"]).collect()}
+    assert all(got[(1, i)] == 1 for i in range(1, 201))
+    assert [got[(2, n)] for n in (3, 7, 9, 20, 21, 40)] == [3, 3, 3, 20, 20, 40]
+
+
 def test_knn_matches_brute_force(spark):
     import random
     rnd = random.Random(9)
