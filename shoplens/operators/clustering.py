@@ -97,23 +97,37 @@ _PAIR_BUDGET = 2_000_000  # location pairs materialized at once inside one task
 
 
 def _pairs_by_key(lp: pd.DataFrame, rp: pd.DataFrame, key: list[str]):
-    """Yield merged (left, right) row pairs sharing ``key``, in chunks of bounded size.
+    """Yield (left positions, right positions) of row pairs sharing ``key``, in chunks of bounded size.
 
-    Left rows are ordered by key and cut where the running number of pairs
+    Right rows are sorted by key so each left row's partners form one
+    contiguous range; left rows are cut where the running number of pairs
     passes the budget, so a cell holding many locations is split across
     chunks instead of being paired all at once.
     """
     if len(lp) == 0 or len(rp) == 0:
         return
-    sizes = rp.groupby(key, sort=False).size().rename("_n").reset_index()
-    lp = lp.merge(sizes, on=key, how="inner")
-    if len(lp) == 0:
-        return
-    lp = lp.sort_values(key, kind="stable")
-    chunk = (lp["_n"].cumsum().to_numpy() - 1) // _PAIR_BUDGET
-    lp = lp.drop(columns="_n")
-    for _, part in lp.groupby(chunk, sort=True):
-        yield part.merge(rp, on=key, suffixes=("", "_b"))
+    both = pd.MultiIndex.from_frame(pd.concat([lp[key], rp[key]], ignore_index=True))
+    codes = both.factorize()[0]
+    lc, rc = codes[:len(lp)], codes[len(lp):]
+    order = np.argsort(rc, kind="stable")
+    rs = rc[order]
+    starts = np.searchsorted(rs, lc, "left")
+    n = np.searchsorted(rs, lc, "right") - starts
+    ends = np.cumsum(n)
+    cuts = np.searchsorted(ends, np.arange(_PAIR_BUDGET, int(ends[-1]) + _PAIR_BUDGET, _PAIR_BUDGET), "right")
+    lo = 0
+    for hi in np.unique(np.append(cuts, len(lp))):
+        hi = max(int(hi), lo + 1)
+        if lo >= len(lp):
+            break
+        cnt = n[lo:hi]
+        total = int(cnt.sum())
+        if total:
+            li = np.repeat(np.arange(lo, hi), cnt)
+            first = np.repeat(np.cumsum(cnt) - cnt, cnt)
+            ri = order[np.repeat(starts[lo:hi], cnt) + (np.arange(total) - first)]
+            yield li, ri
+        lo = hi
 
 
 def dbscan_grids(points: DataFrame, id_col: str, x: str, y: str,
@@ -138,17 +152,15 @@ def dbscan_grids(points: DataFrame, id_col: str, x: str, y: str,
     key = ["eps", "cell"]
 
     def counts(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        outs = []
-        for pr in _pairs_by_key(lp, rp, key):
-            d2 = (pr["x"] - pr["x_b"]) ** 2 + (pr["y"] - pr["y_b"]) ** 2
-            pr = pr[d2.to_numpy() <= (pr["eps"].to_numpy() ** 2) * (1 + 1e-12)]
-            outs.append(pr.groupby(["eps", "cell", "x", "y"], sort=False)["w"].sum().reset_index())
-        if not outs:
-            return pd.DataFrame({"eps": pd.Series([], dtype=float), "cell": pd.Series([], dtype="int64"),
-                                 "x": pd.Series([], dtype=float), "y": pd.Series([], dtype=float),
-                                 "count": pd.Series([], dtype="int64")})
-        out = pd.concat(outs).groupby(["eps", "cell", "x", "y"], sort=False)["w"].sum().reset_index()
-        return out.rename(columns={"w": "count"}).astype({"count": "int64"})
+        lx, ly, le = lp["x"].to_numpy(float), lp["y"].to_numpy(float), lp["eps"].to_numpy(float)
+        rx, ry, rw = rp["x"].to_numpy(float), rp["y"].to_numpy(float), rp["w"].to_numpy(float)
+        out = np.zeros(len(lp))
+        for li, ri in _pairs_by_key(lp, rp, key):
+            d2 = (lx[li] - rx[ri]) ** 2 + (ly[li] - ry[ri]) ** 2
+            ok = d2 <= le[li] ** 2 * (1 + 1e-12)
+            out += np.bincount(li[ok], weights=rw[ri[ok]], minlength=len(lp))
+        return pd.DataFrame({"eps": le, "cell": lp["cell"].to_numpy(np.int64), "x": lx, "y": ly,
+                             "count": np.rint(out).astype(np.int64)})
 
     near = _around(locs.select("eps", "x", "y", "w", "cx", "cy", "cell"), 2).drop("home")
     cnt = _by_key(locs.select("eps", "cell", "x", "y"), near, key, counts,
@@ -156,22 +168,27 @@ def dbscan_grids(points: DataFrame, id_col: str, x: str, y: str,
     locs2 = locs.join(cnt, ["eps", "cell", "x", "y"])
 
     def links(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        reach, strong = [], []
-        for pr in _pairs_by_key(lp, rp, key):
-            d2 = (pr["x"] - pr["x_b"]) ** 2 + (pr["y"] - pr["y_b"]) ** 2
-            pr = pr[d2.to_numpy() <= (pr["eps"].to_numpy() ** 2) * (1 + 1e-12)]
-            reach.append(pr.groupby(["eps", "cell", "x", "y"], sort=False)["count_b"].max().reset_index())
-            pr = pr.assign(strength=np.minimum(pr["count"].to_numpy(), pr["count_b"].to_numpy()))
-            pr = pr[pr["home"].to_numpy() != pr["cell"].to_numpy()]
-            strong.append(pr.groupby(["eps", "cell", "home"], sort=False)["strength"].max().reset_index())
-        r = (pd.concat(reach).groupby(["eps", "cell", "x", "y"], sort=False)["count_b"].max().reset_index()
-             if reach else pd.DataFrame({"eps": [], "cell": [], "x": [], "y": [], "count_b": []}))
+        lx, ly, le = lp["x"].to_numpy(float), lp["y"].to_numpy(float), lp["eps"].to_numpy(float)
+        lcell, lcount = lp["cell"].to_numpy(np.int64), lp["count"].to_numpy(np.int64)
+        rx, ry = rp["x"].to_numpy(float), rp["y"].to_numpy(float)
+        rcount, rhome = rp["count_b"].to_numpy(np.int64), rp["home"].to_numpy(np.int64)
+        reach = np.zeros(len(lp), dtype=np.int64)
+        strong = []
+        for li, ri in _pairs_by_key(lp, rp, key):
+            d2 = (lx[li] - rx[ri]) ** 2 + (ly[li] - ry[ri]) ** 2
+            ok = d2 <= le[li] ** 2 * (1 + 1e-12)
+            li, ri = li[ok], ri[ok]
+            np.maximum.at(reach, li, rcount[ri])
+            cross = rhome[ri] != lcell[li]
+            li, ri = li[cross], ri[cross]
+            if len(li):
+                strong.append(pd.DataFrame({"eps": le[li], "cell": lcell[li], "home": rhome[ri],
+                                            "strength": np.minimum(lcount[li], rcount[ri])})
+                              .groupby(["eps", "cell", "home"], sort=False)["strength"].max().reset_index())
         k = (pd.concat(strong).groupby(["eps", "cell", "home"], sort=False)["strength"].max().reset_index()
              if strong else pd.DataFrame({"eps": [], "cell": [], "home": [], "strength": []}))
-        loc_rows = pd.DataFrame({"kind": np.zeros(len(r), dtype=np.int32), "eps": r["eps"].to_numpy(float),
-                                 "cell": r["cell"].to_numpy(np.int64), "x": r["x"].to_numpy(float),
-                                 "y": r["y"].to_numpy(float), "other": np.zeros(len(r), dtype=np.int64),
-                                 "strength": r["count_b"].to_numpy(np.int64)})
+        loc_rows = pd.DataFrame({"kind": np.zeros(len(lp), dtype=np.int32), "eps": le, "cell": lcell,
+                                 "x": lx, "y": ly, "other": np.zeros(len(lp), dtype=np.int64), "strength": reach})
         link_rows = pd.DataFrame({"kind": np.ones(len(k), dtype=np.int32), "eps": k["eps"].to_numpy(float),
                                   "cell": k["cell"].to_numpy(np.int64), "x": np.full(len(k), np.nan),
                                   "y": np.full(len(k), np.nan), "other": k["home"].to_numpy(np.int64),
