@@ -252,10 +252,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: Sequence[str]
         while True:
             up = parent.select(*key, F.col("node").alias("parent"), F.col("parent").alias("_pp"))
             nxt = parent.join(up, [*key, "parent"], "left") \
-                .select(*key, "node", F.coalesce("_pp", "parent").alias("parent")).checkpoint(eager=True)
-            moved = nxt.join(parent.withColumnRenamed("parent", "_old"), [*key, "node"]) \
-                .where(F.col("parent") != F.col("_old")).limit(1).count()
-            parent = nxt
+                .select(*key, "node", F.coalesce("_pp", "parent").alias("parent"),
+                        F.coalesce(F.col("_pp") != F.col("parent"), F.lit(False)).alias("_moved")) \
+                .checkpoint(eager=True)
+            moved = nxt.where(F.col("_moved")).limit(1).count()
+            parent = nxt.drop("_moved")
             if moved == 0:
                 break
         roots = parent.withColumnRenamed("node", "label")
