@@ -45,12 +45,38 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of a text column: row r holds words first[r] to first[r + 1] - 1."""
+    """Words of a text column: row r holds words first[r] to first[r + 1] - 1, at raw[start:stop]."""
 
     hashes: np.ndarray
     first: np.ndarray
-    start: np.ndarray  # byte position in the row's text
+    start: np.ndarray
     stop: np.ndarray
+    raw: np.ndarray  # the UTF-8 bytes of all rows
+    limits: np.ndarray  # where each row's bytes begin and end
+
+    def begins_row(self) -> np.ndarray:
+        """True for the first word of each row."""
+        out = np.zeros(len(self.start), dtype=bool)
+        at = self.first[:-1]
+        out[at[at < self.first[1:]]] = True
+        return out
+
+    def capitalised(self) -> np.ndarray:
+        """True for words that begin with A-Z or an accented Latin capital."""
+        a = self.raw[self.start]
+        b = self.raw[np.minimum(self.start + 1, len(self.raw) - 1)] if len(self.raw) else a
+        return (a >= 65) & (a <= 90) | (a == 0xC3) & (b >= 0x80) & (b <= 0x9E)
+
+    def after_break(self, marks: bytes = b".!?") -> np.ndarray:
+        """True for words that follow a line break or a word ending in one of ``marks``, and at a row's start."""
+        out = self.begins_row()
+        if len(out) < 2:
+            return out
+        ends = np.zeros(256, dtype=bool)
+        ends[[*marks]] = True
+        lines = np.concatenate([[0], np.cumsum(self.raw == 10)])
+        out[1:] |= ends[self.raw[self.stop[:-1] - 1]] | (lines[self.start[1:]] > lines[self.stop[:-1]])
+        return out
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +92,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[limits[0]:limits[-1]], limits - limits[0]
 
 
-def _range_hashes(raw: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+def range_hashes(raw: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Hash of each byte range. Ranges are in order and don't overlap."""
     out = np.empty(len(start), np.uint64)
     power, inverse = _powers()
@@ -106,8 +132,13 @@ def words(column: pa.Array) -> Words:
         if len(split):
             start, stop = np.sort(np.concatenate([start, split])), np.sort(np.concatenate([stop, split]))
     first = np.searchsorted(start, limits, side="left")
-    row = np.repeat(np.arange(len(limits) - 1), np.diff(first))
-    return Words(_range_hashes(raw, start, stop), first, start - limits[row], stop - limits[row])
+    return Words(range_hashes(raw, start, stop), first, start, stop, raw, limits)
+
+
+def code_points(w: Words, at: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Byte positions ``at`` in rows ``row`` as code points from the row's start."""
+    before = np.concatenate([[0], np.cumsum((w.raw & 0xC0) != 0x80)])
+    return before[at] - before[w.limits[row]]
 
 
 def shingles(w: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
