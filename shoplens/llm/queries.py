@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
-from . import language, packing, secrets, warc
+from ..session import ensure_checkpoint_dir, shared_dir
+from . import language, packing, quality, secrets, warc
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -33,6 +33,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", (remainder(3) == 1).alias("held_out"), "lang_pred", "score")
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is a good one, learned from four fifths of the labelled ones."""
+    ensure_checkpoint_dir(spark)
+    measured = quality.document_statistics(read(spark, tables_dir, "documents")).checkpoint()
+    labels = read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(measured.join(labels.where(remainder(5) != 0), "doc_id"))
+    return quality.score(measured, model).select("doc_id", (remainder(5) == 0).alias("held_out"), "score",
+                                                 (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token piece of every document lies in training sequences of 1024 tokens."""
     pieces = packing.token_pieces(read(spark, tables_dir, "documents"))
