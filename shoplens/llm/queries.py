@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, shared_dir
-from . import language, packing, quality, secrets, warc
+from . import language, packing, quality, secrets, toxicity, warc
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -43,6 +43,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    docs = read(spark, tables_dir, "documents")
+    labels = read(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit(docs, labels.where(remainder(5) != 0))
+    return toxicity.score(docs, model).select("doc_id", (remainder(5) == 0).alias("held_out"), "score",
+                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token piece of every document lies in training sequences of 1024 tokens."""
     pieces = packing.token_pieces(read(spark, tables_dir, "documents"))
