@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import mix, text_bytes
+from .words import mix, slices, text_bytes
 
 UNKNOWN = "und"
 _LETTERS = np.full(256, 32, dtype=np.uint32)
@@ -92,7 +92,7 @@ def fit(docs: DataFrame, sample_rows: int = 20_000, least_share: float = 1e-5) -
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for name in pc.unique(batch.column(0)).to_pylist():
                 grams, _ = _ngrams(batch.column(1).filter(pc.equal(batch.column(0), name)))
                 values, times = np.unique(grams, return_counts=True)
@@ -115,7 +115,7 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     first language in alphabetical order. A model that has learned no language answers ``und``.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             has_letter = np.array(pc.fill_null(pc.match_substring_regex(batch.column(1), r"\pL"), False).to_pylist(), dtype=bool)
             if model.languages and len(batch):
                 scores = model.scores(batch.column(1))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import mix, words
+from .words import mix, slices, words
 
 #: Statistics in the order of the feature array. Shares are of bytes, words or lines.
 STATISTICS = ("log_words", "word_length", "capitals", "digits", "signs", "space", "distinct_words", "repeated_next",
@@ -66,7 +66,7 @@ def statistics(column: pa.Array) -> np.ndarray:
 def document_statistics(docs: DataFrame) -> DataFrame:
     """doc_id and ``features`` (array of double, in the order of STATISTICS) of every document."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             values = statistics(batch.column(1))
             limits = np.arange(len(batch) + 1, dtype=np.int32) * values.shape[1]
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(limits, values.ravel())],

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, shared_dir
-from . import language, packing, quality, secrets, toxicity, warc
+from . import language, packing, passages, quality, secrets, templates, toxicity, warc
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -52,6 +52,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, in its own words or with other numbers, names and units."""
+    ensure_checkpoint_dir(spark)
+    return templates.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and where they stood."""
+    return passages.remove_repeats(read(spark, tables_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token piece of every document lies in training sequences of 1024 tokens."""
     pieces = packing.token_pieces(read(spark, tables_dir, "documents"))

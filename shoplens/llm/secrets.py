@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import text_bytes
+from .words import slices, text_bytes
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "checked")
@@ -99,7 +99,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     scanned each.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             maybe = _rows_with_long_hex(batch.column(1))
             found = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_spans(text or "", bool(m))]
                      for text, m in zip(batch.column(1).to_pylist(), maybe, strict=True)]

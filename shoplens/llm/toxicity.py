@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import Words, range_hashes, words
+from .words import Words, range_hashes, slices, words
 
 LONGEST = 24  # letters of a word that the kernel looks at; a longer one is cut into pieces of that length
 SPAN = 7  # letters that three matching ones may spread over
 DECAY = 0.6  # weight of every letter between the first and the last match
 ALIKE = 0.55  # kernel values up to this count as no likeness
-SHARED = 0.6  # and so do words that share less than this of their own or the landmark's letters
+SHARED = 0.6  # and so do words that share less than this of their own or the landmark's close letter pairs
 
 # Five bits a letter: a to z, and five groups of other bytes. Everything else is left out of a word.
 _LETTER = np.zeros(256, dtype=np.int64)
@@ -54,18 +54,27 @@ def _triples(word: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
             yield np.where(c > 0, a << 10 | b << 5 | c, 0), DECAY ** (last - 2)
 
 
-def spectrum(word: np.ndarray) -> np.ndarray:
-    """Dense subsequence weights of a few words, each of length one."""
-    out = np.zeros((len(word), CODES), dtype=np.float32)
+def spectrum(word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Subsequence weights of words, each of length one: word number, code and weight, by word."""
+    keys, weights = [], []
     for code, weight in _triples(word):
-        np.add.at(out, (np.arange(len(word))[:, None], code), weight)
-    out[:, 0] = 0
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
-
-
-def _letter_set(word: np.ndarray) -> np.ndarray:
-    """The letters of each word as bits; bit 0 stands for the filling and is cleared."""
-    return np.bitwise_or.reduce(np.uint32(1) << word.astype(np.uint32), axis=1) & np.uint32(0xFFFFFFFE)
+        row, at = np.nonzero(code)
+        keys.append(row * CODES + code[row, at])
+        weights.append(np.full(len(row), weight))
+    keys, back = np.unique(np.concatenate(keys), return_inverse=True)
+    weight = np.bincount(back, np.concatenate(weights), minlength=len(keys))
+    row = keys // CODES
+    return row, keys % CODES, weight / np.sqrt(np.bincount(row, weight * weight, minlength=len(word)))[row]
+
+
+def _pair_set(word: np.ndarray) -> np.ndarray:
+    """Pairs of letters up to two places apart, as 64 hashed bits."""
+    out = np.zeros(len(word), dtype=np.uint64)
+    for step in (1, 2):
+        a, b = word[:, :-step], word[:, step:]
+        bit = (a * 37 + b * 11 & 63).astype(np.uint64)
+        out |= np.bitwise_or.reduce((b > 0).astype(np.uint64) << bit, axis=1)
+    return out
 
 
 def likeness(word: np.ndarray, landmark_words: np.ndarray) -> np.ndarray:
@@ -73,23 +82,28 @@ def likeness(word: np.ndarray, landmark_words: np.ndarray) -> np.ndarray:
     out = np.zeros((len(word), len(landmark_words)), dtype=np.float32)
     if not out.size:
         return out
-    marks = spectrum(landmark_words)
-    own, theirs = _letter_set(word), _letter_set(landmark_words)
+    marks = np.zeros((CODES, len(landmark_words)), dtype=np.float32)
+    row, code, weight = spectrum(landmark_words)
+    marks[code, row] = weight
+    own, theirs = _pair_set(word), _pair_set(landmark_words)
     size = np.bitwise_count(own)
     near = np.zeros(len(word), dtype=bool)
-    for letter_set in theirs:
-        both = np.bitwise_count(own & letter_set)
-        near |= (both >= SHARED * size) & (both >= SHARED * np.bitwise_count(letter_set)) & (size > 0)
+    least = np.maximum(np.ceil(SHARED * size), 1).astype(np.uint8)
+    for pairs in theirs:
+        near |= np.bitwise_count(own & pairs) >= np.maximum(least, np.uint8(np.ceil(SHARED * int(pairs).bit_count())))
     at = np.flatnonzero(near)
     # a bound that needs one look-up per triple, the largest weight in any landmark, rules out most of the rest
-    largest, part = marks.max(axis=0), word[at]
+    largest, part = marks.max(axis=1), word[at]
     bound, norm = np.zeros(len(part)), np.zeros(len(part))
     for code, weight in _triples(part):
         bound += weight * largest[code].sum(axis=1)
         norm += weight * weight * np.count_nonzero(code, axis=1)  # repeated triples only make the norm larger
     at = at[bound > ALIKE * np.sqrt(norm)]
-    for i in range(0, len(at), 1000):
-        out[at[i:i + 1000]] = spectrum(word[at[i:i + 1000]]) @ marks.T
+    for i in range(0, len(at), 500):
+        row, code, weight = spectrum(word[at[i:i + 500]])
+        rows, first = np.unique(row, return_index=True)
+        if len(rows):
+            out[at[i + rows]] = np.add.reduceat(marks[code] * weight[:, None].astype(np.float32), first)
     return np.clip((out - ALIKE) / (1 - ALIKE), 0, 1)
 
 
@@ -191,7 +205,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, landmarks
         .join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label"))
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             w = words(batch.column(0))
             row = np.repeat(np.arange(len(batch)), np.diff(w.first))
             toxic = batch.column(1).to_numpy(zero_copy_only=False)
@@ -221,7 +235,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, landmarks
     project = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])  # Nystroem coordinates
 
     def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             signs = find_signs(batch.column(0), marks)
             _, first = np.unique(signs.sentence, return_index=True)
             sums = np.add.reduceat(signs.like[signs.word], first) if len(first) else np.zeros((0, len(marks)))
@@ -241,7 +255,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, landmarks
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score (0 to 1) of every document; a null or empty text has no sentence and scores lowest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.record_batch([batch.column(0), pa.array(model.score(batch.column(1)))], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")

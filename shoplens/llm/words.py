@@ -7,11 +7,13 @@ costs a few NumPy passes instead of a Python loop over words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _BLOCK = 1 << 22  # bytes hashed at a time, which bounds the temporary arrays
@@ -92,6 +94,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[limits[0]:limits[-1]], limits - limits[0]
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int = 1, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of about ``size`` bytes of text, or one row, which bounds what a task holds in arrays."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def range_hashes(raw: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Hash of each byte range. Ranges are in order and don't overlap."""
     out = np.empty(len(start), np.uint64)
