@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, shared_dir
-from . import language, packing, passages, quality, secrets, templates, toxicity, warc
+from . import language, near_copies, packing, passages, quality, secrets, templates, toxicity, warc
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -63,6 +63,11 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passages.remove_repeats(read(spark, tables_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copies(read(spark, tables_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token piece of every document lies in training sequences of 1024 tokens."""
     pieces = packing.token_pieces(read(spark, tables_dir, "documents"))
