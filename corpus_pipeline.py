@@ -9,7 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import packing, queries, secrets
+from shoplens.llm import language, near_copies, packing, queries, secrets, templates
+from shoplens.session import ensure_checkpoint_dir
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents without letters or in no language that the corpus labels."""
+    return language.keep_known(docs, language.fit(docs))
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Of each group of near copies only the document with the smallest doc_id stays; one without doc_id goes."""
+    kept = near_copies.near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    ensure_checkpoint_dir(spark)
+    leaks = templates.find_leaks(docs, queries.read(spark, tables_dir, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -23,6 +42,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
+    ("known languages", keep_known_languages),
+    ("one copy", keep_one_copy),
+    ("no benchmark leaks", drop_benchmark_leaks),
     ("hide secrets", hide_secrets),
     ("pack sequences", pack_sequences),
 ]

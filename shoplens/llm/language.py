@@ -128,3 +128,18 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .mapInArrow(predict, "doc_id long, lang_pred string, score double")
+
+
+def keep_known(docs: DataFrame, model: LanguageFilter, least_score: float = 0.2) -> DataFrame:
+    """The documents, with all their columns, whose text has letters and fits a learned language.
+
+    Texts with less than ``least_score`` of their n-grams in the best language are noise or another language.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, docs.columns.index("text")):
+            text = batch.column(docs.columns.index("text"))
+            letters = pc.fill_null(pc.match_substring_regex(text, r"\pL"), False)
+            known = model.scores(text).max(axis=1, initial=0) >= least_score
+            yield batch.filter(pc.and_(letters, pa.array(known)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, shared_dir
-from . import language, near_copies, packing, passages, quality, secrets, templates, toxicity, warc
+from . import language, near_copies, neighbours, packing, passages, quality, secrets, templates, toxicity, warc
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -68,6 +68,11 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies.near_copies(read(spark, tables_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    return neighbours.nearest(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token piece of every document lies in training sequences of 1024 tokens."""
     pieces = packing.token_pieces(read(spark, tables_dir, "documents"))
