@@ -176,31 +176,37 @@ def _fits(percent: int):
     return (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
 
 
-def text_groups(texts: DataFrame, percent: int) -> DataFrame:
-    """digest and label of every text with a similar one; equal labels are reachable from each other."""
+def _merge(label: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels (node, label) after joining the groups that links (a, b) connect."""
+    a, b = (label.select(F.col("node").alias(s), F.col("label").alias(f"l{s}")) for s in "ab")
+    between = links.join(a, "a").join(b, "b").select(F.col("la").alias("a"), F.col("lb").alias("b")).where("a <> b").distinct()
+    merged = connected_components(between.selectExpr("explode(array(a, b)) as node").distinct(), between)
+    return label.join(merged.select(F.col("node").alias("label"), F.col("label").alias("_to")), "label", "left") \
+        .select("node", F.coalesce("_to", "label").alias("label")).checkpoint()
+
+
+def text_groups(texts: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
+    """digest and label of every text that can have a partner; similar texts reach each other by equal labels."""
     keys = texts.select("digest", "n", F.explode("keys").alias("key"))
-    lists = keys.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    keys = keys.join(lists, "key").checkpoint()
-    # first links: every text with the hub of its list, chosen in one of a few orders
-    turn = F.pmod("key", F.lit(HUBS))
-    hub = keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("digest", turn).alias("h"), "digest", "n")).alias("_hub"))
-    pairs = keys.join(hub, "key").select(F.col("_hub.digest").alias("a"), F.col("digest").alias("b"),
-                                         F.col("_hub.n").alias("na"), F.col("n").alias("nb"))
-    nodes = texts.select(F.col("digest").alias("node"))
-    links = _verified(pairs.where((F.col("a") != F.col("b")) & _fits(percent)).select("a", "b").distinct(), texts, percent)
-    label = connected_components(nodes, links)
-    # then all pairs that share a key and are not yet in one group
-    placed = keys.join(label.withColumnRenamed("node", "digest"), "digest")
-    open_keys = placed.groupBy("key").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a < _b").select("key")
-    left = placed.join(open_keys, "key")
-    a, b = (left.select("key", F.col("digest").alias(s), F.col("n").alias(f"n{s}"), F.col("label").alias(f"l{s}")) for s in "ab")
-    rest = a.join(b, "key").where((F.col("la") < F.col("lb")) & _fits(percent)).select("a", "b", "la", "lb").distinct()
-    more = _verified(rest.select("a", "b"), texts, percent)
-    more = more.join(label.select(F.col("node").alias("a"), F.col("label").alias("la")), "a") \
-        .join(label.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b").select(F.col("la").alias("a"), F.col("lb").alias("b"))
-    merged = connected_components(label.select(F.col("label").alias("node")).distinct(), more)
-    return label.join(merged.select(F.col("node").alias("label"), F.col("label").alias("_to")), "label") \
-        .select(F.col("node").alias("digest"), F.col("_to").alias("label"))
+    lists = keys.groupBy("key").agg(F.count("*").alias("_texts")).where("_texts > 1")
+    keys = keys.join(lists, "key").drop("_texts").checkpoint()
+    label = texts.select(F.col("digest").alias("node"), F.col("digest").alias("label"))
+    for turn in range(rounds + 1):
+        placed = keys.join(label.withColumnRenamed("node", "digest"), "digest")
+        several = placed.groupBy("key").agg(
+            F.min("label").alias("_a"), F.max("label").alias("_b"),
+            F.min(F.struct(F.xxhash64("digest", F.pmod("key", F.lit(HUBS)), F.lit(turn)).alias("h"), "digest", "n", "label")).alias("_hub")
+        ).where("_a < _b")
+        if turn < rounds:  # every text with the hub of its list, chosen in one of a few orders
+            pairs = placed.join(several, "key").select(
+                F.col("_hub.digest").alias("a"), F.col("_hub.n").alias("na"), F.col("_hub.label").alias("la"),
+                F.col("digest").alias("b"), F.col("n").alias("nb"), F.col("label").alias("lb")).where("la <> lb")
+        else:  # all pairs that share a key and are not yet in one group
+            left = placed.join(several.select("key"), "key")
+            a, b = (left.select("key", F.col("digest").alias(s), F.col("n").alias(f"n{s}"), F.col("label").alias(f"l{s}")) for s in "ab")
+            pairs = a.join(b, "key").where("la < lb")
+        label = _merge(label, _verified(pairs.where(_fits(percent)).select("a", "b").distinct(), texts, percent).checkpoint())
+    return label.withColumnRenamed("node", "digest")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
