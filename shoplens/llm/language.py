@@ -135,9 +135,11 @@ def keep_known(docs: DataFrame, model: LanguageFilter, least_score: float = 0.2)
 
     Texts with less than ``least_score`` of their n-grams in the best language are noise or another language.
     """
+    at = docs.columns.index("text")
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, docs.columns.index("text")):
-            text = batch.column(docs.columns.index("text"))
+        for batch in slices(batches, at):
+            text = batch.column(at)
             letters = pc.fill_null(pc.match_substring_regex(text, r"\pL"), False)
             known = model.scores(text).max(axis=1, initial=0) >= least_score
             yield batch.filter(pc.and_(letters, pa.array(known)))
