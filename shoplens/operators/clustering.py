@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
-_TRACE = False
 _OFFSET = 1 << 30  # keeps cell coordinates non-negative when packed into one id
 
 
@@ -199,7 +198,8 @@ def dbscan_grids(points: DataFrame, id_col: str, x: str, y: str,
         .withColumnRenamed("count", "count_b")
     lk = _by_key(locs2.select("eps", "cell", "x", "y", "count"), near2, key, links,
                  "kind int, eps double, cell long, x double, y double, other long, strength long")
-    lk = lk.checkpoint(eager=True) if _has_checkpoint_dir(points.sparkSession) else lk
+    ensure_checkpoint_dir(points.sparkSession)
+    lk = lk.checkpoint(eager=True)
     reach = lk.where(F.col("kind") == 0).select("eps", "cell", "x", "y", F.col("strength").alias("reach"))
     locations = locs2.join(reach, ["eps", "cell", "x", "y"]) \
         .select("eps", "x", "y", "w", "loc_id", "cell", "count", "reach")
@@ -226,8 +226,7 @@ def _by_key(left: DataFrame, right: DataFrame, key: list[str], per_bucket, schem
     return lb.groupBy("_bucket").cogroup(rb.groupBy("_bucket")).applyInPandas(run, schema)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, key: Sequence[str] = (),
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """Smallest reachable node id (label) for every node, per ``key`` partition of the graph.
 
     ``nodes``: key..., node. ``edges``: key..., a, b (either direction).
@@ -244,9 +243,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: Sequence[str]
     labels = nodes.select(*key, "node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
     und = edges.select(*key, "a", "b").unionByName(edges.select(*key, F.col("b").alias("a"), F.col("a").alias("b")))
     und = und.where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
-    for r in range(max_rounds):
-        if und.limit(1).count() == 0:
-            break
+    while und.limit(1).count():
         parent = und.groupBy(*key, "a").agg(F.min("b").alias("_m")) \
             .select(*key, F.col("a").alias("node"), F.least("a", "_m").alias("parent")).checkpoint(eager=True)
         while True:
@@ -267,16 +264,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: Sequence[str]
         und = und.join(pa, [*key, "a"]).join(pb, [*key, "b"]) \
             .select(*key, F.col("_pa").alias("a"), F.col("_pb").alias("b")) \
             .where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
-        if _TRACE:
-            print("components round", r, flush=True)
     return labels
 
 
-def _has_checkpoint_dir(spark) -> bool:
-    ensure_checkpoint_dir(spark)
-    return True
-
-
 def dbscan_labels(points: DataFrame, id_col: str, x: str, y: str, eps: float, min_points: int) -> DataFrame:
     """DBSCAN labels: (id, cluster, is_core) with noise -1.
 

@@ -53,13 +53,11 @@ class Encoding:
         return F.array(*self.columns())
 
 
-def fit_encoding(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-                 max_levels: int = 1000) -> Encoding:
+def fit_encoding(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Encoding:
     """Fit z-scores (population deviation) and category levels on ``train``.
 
-    A missing category gets no level, so its indicators are all zero. Levels
-    are capped at ``max_levels`` per column (most frequent first) to keep the
-    vocabulary bounded; the cap is far above any column in the shop's tables.
+    Every level seen gets an indicator. A missing category has no level, so
+    its indicators are all zero.
     """
     aggs = []
     for c in numeric:
@@ -75,8 +73,7 @@ def fit_encoding(train: DataFrame, numeric: Sequence[str], categorical: Sequence
         pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("lv"))
                                     for c in categorical]))
         counts = train.select(pairs.alias("_p")).where(F.col("_p.lv").isNotNull()) \
-            .groupBy("_p.c", "_p.lv").count().collect()
+            .select("_p.c", "_p.lv").distinct().collect()
         for c in categorical:
-            lv = sorted(((r["count"], r["lv"]) for r in counts if r["c"] == c), key=lambda t: (-t[0], t[1]))
-            enc.levels[c] = sorted(v for _, v in lv[:max_levels])
+            enc.levels[c] = sorted(r["lv"] for r in counts if r["c"] == c)
     return enc

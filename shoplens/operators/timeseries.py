@@ -69,7 +69,7 @@ def _durbin_levinson(r: np.ndarray) -> np.ndarray:
     phi = np.zeros(K + 1)
     v = 1.0
     for k in range(1, K + 1):
-        if not np.isfinite(v) or v <= 1e-12:
+        if not np.isfinite(v) or abs(v) <= 1e-12:  # with divisor n - k it may be negative
             break
         acc = r[k - 1] - np.dot(phi[1:k], r[k - 2::-1][:k - 1]) if k > 1 else r[0]
         pk = acc / v
@@ -114,9 +114,9 @@ def pacf(series: DataFrame, key: str, time: str, max_lag: int = 40) -> DataFrame
 def trend(df: DataFrame, key: str, x: str, y: str, tolerance: float = 0.0) -> DataFrame:
     """Least-squares slope of y on x per key, labelled up, down or flat (|slope| <= tolerance)."""
     ok = F.col(y).isNotNull() & F.col(x).isNotNull()
-    d = df.where(ok)
-    out = d.groupBy(key).agg(F.count(F.lit(1)).alias("n_points"), F.regr_slope(F.col(y), F.col(x)).alias("_s"),
-                             F.var_pop(F.col(x)).alias("_vx"))
+    # keys without a usable point keep their row
+    out = df.groupBy(key).agg(F.count_if(ok).alias("n_points"), F.regr_slope(F.col(y), F.col(x)).alias("_s"),
+                              F.var_pop(F.when(ok, F.col(x))).alias("_vx"))
     slope = F.when((F.col("n_points") >= 2) & (F.col("_vx") > 0), F.col("_s"))
     out = out.withColumn("slope", slope)
     direction = (F.when(F.col("slope").isNull(), F.lit(None).cast("string"))

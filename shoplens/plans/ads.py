@@ -92,8 +92,12 @@ def ad_pacf(spark: SparkSession, base_dir: str, metric: str = "shown", max_lag:
 def ad_forecast(spark: SparkSession, base_dir: str, metric: str = "shown", horizon: int = 24) -> DataFrame:
     """ARMA(5, 1) fit per ad on the log series and a dynamic 24-day forecast on the log scale."""
     s = ad_log_series(spark, base_dir, metric)
-    f = timeseries.forecast(s, "ad", "date", 5, 1, horizon)
-    return f.select("ad", "step", "forecast_date", "log_forecast", "status")
+    f = timeseries.forecast(s, "ad", "date", 5, 1, horizon).select("ad", "step", "forecast_date", "log_forecast", "status")
+    # an ad without a positive value has no log series; its rows say that the fit failed
+    other = read_table(spark, base_dir, "ad_stats").groupBy("ad").agg(F.max("date").alias("_last")) \
+        .join(s.select("ad").distinct(), "ad", "left_anti").withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return f.unionByName(other.select("ad", "step", F.date_add("_last", F.col("step")).alias("forecast_date"),
+                                      F.lit(None).cast("double").alias("log_forecast"), F.lit("failed").alias("status")))
 
 
 def ad_metric_wide(spark: SparkSession, base_dir: str, metric: str = "shown") -> DataFrame:

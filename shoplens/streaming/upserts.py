@@ -40,7 +40,7 @@ def _arrivals(spark: SparkSession, source_dir: str, table: str, files_per_batch:
 
 
 def start_card_txn_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                          dedupe_delay: str = "7 days", files_per_batch: int | None = 1,
+                          files_per_batch: int | None = 1,
                           available_now: bool = True) -> StreamingQuery:
     """Stream card transactions into ``table_dir``, one row per txn_id.
 
@@ -51,8 +51,7 @@ def start_card_txn_upsert(spark: SparkSession, source_dir: str, table_dir: str,
     s = _arrivals(spark, source_dir, "card_txns", files_per_batch)
     s = s.where(F.col("txn_id").isNotNull() & F.col("date").isNotNull()
                 & F.col("transaction_dollar_amount").isNotNull() & F.col("ingested_at").isNotNull())
-    s = s.withColumn("_arrival", F.col("ingested_at").cast("timestamp")) \
-        .withWatermark("_arrival", dedupe_delay).dropDuplicatesWithinWatermark(["txn_id"]).drop("_arrival")
+    s = s.dropDuplicates(["txn_id"])  # without a watermark, so a row that arrives late is neither lost nor doubled
     w = s.writeStream.foreachBatch(_batch_writer(table_dir)).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
@@ -64,7 +63,7 @@ def read_card_txn_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_email_event_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                             dedupe_delay: str = "1 day", files_per_batch: int | None = 1,
+                             files_per_batch: int | None = 1,
                              available_now: bool = True) -> StreamingQuery:
     """Stream email events into per-email first-open and first-click times and event counts.
 
@@ -74,8 +73,7 @@ def start_email_event_upsert(spark: SparkSession, source_dir: str, table_dir: st
     """
     s = _arrivals(spark, source_dir, "email_events", files_per_batch)
     s = s.where(F.col("email_id").isNotNull() & F.col("event").isNotNull() & F.col("ingested_at").isNotNull())
-    s = s.withColumn("_arrival", F.col("ingested_at").cast("timestamp")).withWatermark("_arrival", dedupe_delay) \
-        .dropDuplicatesWithinWatermark(["email_id", "event", "event_time", "ingested_at"])
+    s = s.dropDuplicates(["email_id", "event", "event_time", "ingested_at"])
     opened = F.col("event") == "opened"
     clicked = F.col("event") == "clicked"
     agg = s.groupBy("email_id").agg(

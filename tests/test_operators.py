@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -333,3 +334,24 @@ def test_correlation_null_for_constant_column(spark):
     assert out[("a", "b")] == (3, None) and out[("b", "b")] == (3, None)
     assert out[("a", "c")][0] == 2 and out[("a", "c")][1] == pytest.approx(1.0)
     assert out[("c", "a")] == out[("a", "c")]
+
+
+def test_partial_autocorrelations_equal_a_direct_solve():
+    from shoplens.operators.timeseries import _durbin_levinson
+    r = np.array([0.9, 0.95, 0.7, 0.8, 0.5, 0.6])  # not positive definite, as with divisor n - k
+    full = np.append(1.0, r)
+    direct = [np.linalg.solve([[full[abs(i - j)] for j in range(k)] for i in range(k)], r[:k])[-1] for k in range(1, 7)]
+    assert np.allclose(_durbin_levinson(r), direct)
+
+
+def test_ranks_of_many_rows_are_unique(spark):
+    from shoplens.operators.ranking import global_rank
+    df = spark.range(400_000).select("id", F.xxhash64("id").alias("h"), F.repeat(F.lit("x"), 50).alias("payload"))
+    r = global_rank(df, [F.col("h").asc()]).agg(F.count_distinct("rank").alias("n"), F.min("rank").alias("a"), F.max("rank").alias("b")).first()
+    assert (r.n, r.a, r.b) == (400_000, 1, 400_000)
+
+
+def test_encoding_keeps_every_level(spark):
+    from shoplens.operators.features import fit_encoding
+    df = spark.range(1500).select(F.col("id").cast("string").alias("c"))
+    assert len(fit_encoding(df, [], ["c"]).levels["c"]) == 1500
