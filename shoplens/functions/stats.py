@@ -28,6 +28,13 @@ def regularized_beta(x: Column, a: Column, b: Column) -> Column:
     return F.when(ok, val)
 
 
+def chi_square_tail(x: Column, dof: Column) -> Column:
+    """P(X >= x) for a chi-squared variable with ``dof`` degrees of freedom; null where that is null or 0."""
+    val = F.reflect(F.lit("org.apache.commons.math3.special.Gamma"), F.lit("regularizedGammaQ"),
+                    (dof / 2).cast("double"), (x / 2).cast("double")).cast("double")
+    return F.when(x.isNotNull() & (dof > 0), val)
+
+
 def t_two_sided_p(t: Column, dof: Column) -> Column:
     """Two-sided p-value of a t statistic: I(df / (df + t^2); df / 2, 1 / 2)."""
     return regularized_beta(dof / (dof + t * t), dof / 2, F.lit(0.5))

@@ -317,29 +317,110 @@ def _border_clusters(border: DataFrame, cores: DataFrame, eps: float) -> DataFra
     return _by_cell(left, right, pick, "x double, y double, cluster long")
 
 
+def _region(cell, shift: int):
+    """Square of 2^shift x 2^shift cells that holds ``cell`` (an integer array or scalar)."""
+    return (cell >> 31 >> shift) << 31 | (cell & (1 << 31) - 1) >> shift
+
+
+def _contract(shift: int, edges: pd.DataFrame) -> pd.DataFrame:
+    """Settle the forest links of one region; what other regions can still change stays.
+
+    The strongest links without a cycle are kept. A cell without links to other regions then needs no
+    further look: its strongest link is in the forest for certain, and it merges with that neighbour.
+    """
+    eps, region = edges["eps"].iat[0], edges["region"].iat[0]
+    a, b, strength = (edges[c].to_numpy(np.int64) for c in ("a", "b", "strength"))
+    in_a, in_b = _region(a, shift) == region, _region(b, shift) == region
+    inner, outward = np.flatnonzero(in_a & in_b), np.flatnonzero(in_a & ~in_b)
+    edge_cells = set(a[in_a & ~in_b].tolist()) | set(b[in_b & ~in_a].tolist())
+    root: dict[int, int] = {}
+    tree: dict[int, dict[int, int]] = {}
+
+    def find(cell: int) -> int:
+        while root.setdefault(cell, cell) != cell:
+            root[cell] = root[root[cell]]
+            cell = root[cell]
+        return cell
+
+    inner = inner[np.argsort(-strength[inner], kind="stable")]
+    for u, v, s in zip(a[inner].tolist(), b[inner].tolist(), strength[inner].tolist(), strict=True):
+        ru, rv = find(u), find(v)
+        if ru != rv:
+            root[ru] = rv
+            tree.setdefault(u, {})[v] = s
+            tree.setdefault(v, {})[u] = s
+    settled: dict[int, int] = {}
+    ready = [c for c in tree if c not in edge_cells and len(tree[c]) <= 2]
+    while ready:
+        cell = ready.pop()
+        ends = tree.pop(cell, None)
+        if not ends:
+            continue
+        for other in ends:
+            del tree[other][cell]
+        best = max(ends.values())
+        settled[best] = settled.get(best, 0) + 1
+        if len(ends) == 2:
+            u, v = ends
+            tree[u][v] = tree[v][u] = min(ends.values())
+        ready += [c for c in ends if c not in edge_cells and len(tree[c]) <= 2]
+    rows = [(u, v, s, 0) for u, ends in tree.items() for v, s in ends.items() if u < v]
+    rows += [(-1, -1, s, n) for s, n in settled.items()]
+    rows += [(u, v, s, 0) for u, v, s in zip(a[outward].tolist(), b[outward].tolist(), strength[outward].tolist(), strict=True)]
+    out = pd.DataFrame(rows, columns=["a", "b", "strength", "links"], dtype="int64")
+    out.insert(0, "eps", float(eps))
+    return out
+
+
+def forest_links(links: DataFrame, shifts: Sequence[int] = (8, 11, 14, 31)) -> DataFrame:
+    """How many links of each strength a maximum spanning forest of the cells has, per radius: (eps, strength, links).
+
+    ``links``: eps, a, b, strength. Squares of cells are settled first, then squares of those, so that a
+    task holds one small square or what is left on the borders of smaller ones. The last shift must be 31.
+    """
+    def settle(shift: int):
+        return lambda edges: _contract(shift, edges)
+
+    done = []
+    for shift in shifts:
+        regions = F.array_distinct(F.array(*[
+            F.shiftleft(F.shiftright(c, 31 + shift) if shift < 31 else F.lit(0).cast("long"), 31)
+            .bitwiseOR(F.shiftright(F.col(c).bitwiseAND(F.lit((1 << 31) - 1)), shift)) for c in ("a", "b")]))
+        out = links.select("eps", "a", "b", "strength", F.explode(regions).alias("region")) \
+            .groupBy("eps", "region").applyInPandas(
+                settle(shift), "eps double, a long, b long, strength long, links long").checkpoint()
+        done.append(out.where("links > 0").select("eps", "strength", "links"))
+        links = out.where("links = 0")
+    total = done[0]
+    for d in done[1:]:
+        total = total.unionByName(d)
+    return total.groupBy("eps", "strength").agg(F.sum("links").alias("links"))
+
+
 def dbscan_summary(points: DataFrame, id_col: str, x: str, y: str, eps_values: Sequence[float],
                    min_points: Sequence[int]) -> DataFrame:
     """Cluster, noise and core counts for every (radius, minimum-points) setting.
 
-    Each radius has its own grid, but all grids are built in the same
-    shuffles keyed by (eps, cell). Every minimum-points setting of a radius
-    shares its grid, and the connected components of all settings run
-    together in one search keyed by (eps, min_points), so the number of
-    rounds is that of the slowest setting rather than the sum over settings.
+    Each radius has its own grid, but all grids are built in the same shuffles keyed by (eps, cell). With
+    m minimum points, the clusters are the cells with a core less the links of strength m or more in a
+    maximum spanning forest of the cells, so one forest per radius serves every m.
     """
     locations, links = dbscan_grids(points, id_col, x, y, list(eps_values))
     locations = locations.checkpoint(eager=True)
+    top = F.lit(int(max(min_points)))
     ms = F.explode(F.array(*[F.lit(int(m)) for m in min_points])).alias("min_points")
-    lm = locations.select("*", ms)
-    counts = lm.groupBy("eps", "min_points").agg(
+    levels = locations.groupBy("eps", F.least("count", top).alias("count"),
+                               F.least(F.greatest("count", "reach"), top).alias("near")).agg(F.sum("w").alias("w"))
+    counts = levels.select("*", ms).groupBy("eps", "min_points").agg(
         F.sum(F.when(F.col("count") >= F.col("min_points"), F.col("w")).otherwise(0)).alias("n_core"),
-        F.sum(F.when((F.col("count") < F.col("min_points")) & (F.col("reach") < F.col("min_points")), F.col("w"))
-              .otherwise(0)).alias("n_noise"))
-    nodes = lm.where(F.col("count") >= F.col("min_points")).select("eps", "min_points", F.col("cell").alias("node")).distinct()
-    edges = links.select("eps", "a", "b", "strength", ms).where(F.col("strength") >= F.col("min_points")) \
-        .select("eps", "min_points", "a", "b")
-    comp = connected_components(nodes, edges, key=["eps", "min_points"])
-    n_clusters = comp.groupBy("eps", "min_points").agg(F.countDistinct("label").alias("n_clusters"))
+        F.sum(F.when(F.col("near") < F.col("min_points"), F.col("w")).otherwise(0)).alias("n_noise"))
+    cells = locations.groupBy("eps", "cell").agg(F.least(F.max("count"), top).alias("strength")) \
+        .groupBy("eps", "strength").agg(F.count(F.lit(1)).alias("n"))
+    strong = links.where((F.col("strength") >= int(min(min_points))) & (F.col("a") < F.col("b"))) \
+        .withColumn("strength", F.least("strength", top).cast("long"))
+    joined = forest_links(strong).select("eps", "strength", (-F.col("links")).alias("n"))
+    n_clusters = cells.unionByName(joined).select("*", ms).where(F.col("strength") >= F.col("min_points")) \
+        .groupBy("eps", "min_points").agg(F.sum("n").alias("n_clusters"))
     return counts.join(n_clusters, ["eps", "min_points"], "left").select(
         "eps", F.col("min_points").cast("int").alias("min_points"),
         F.coalesce("n_clusters", F.lit(0)).cast("long").alias("n_clusters"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import stats
@@ -86,3 +86,26 @@ def verdict(t: Column, confidence: float = 0.95) -> Column:
     else:
         z = stats.Z_95_ONE_SIDED
     return F.coalesce(t > F.lit(z), F.lit(False))
+
+
+def balance_check(df: DataFrame, experiment: str, arm: str, dims: Sequence[str], level: float = 0.05) -> DataFrame:
+    """Pearson's chi-squared test, per experiment and dimension, that arms were dealt independently of its levels.
+
+    A missing value is a level of its own. Statistic, p-value and verdict are null with one level or one arm.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("level")) for d in dims]))
+    cells = df.select(experiment, F.col(arm).alias("_arm"), pairs.alias("_p")).select(experiment, "_arm", "_p.*") \
+        .groupBy(experiment, "dimension", "level", "_arm").agg(F.count(F.lit(1)).alias("_n"))
+    key = [experiment, "dimension"]
+    expected = F.sum("_n").over(Window.partitionBy(*key, "level")) * F.sum("_n").over(Window.partitionBy(*key, "_arm")) \
+        / F.sum("_n").over(Window.partitionBy(*key))
+    out = cells.withColumn("_e", expected).groupBy(*key).agg(
+        F.sum("_n").alias("users"), F.count_distinct(F.struct("level")).alias("levels"),
+        F.count_distinct("_arm").alias("_arms"),
+        # combinations without users add their expected count, which is what the others leave of the total
+        (F.sum((F.col("_n") - F.col("_e")) ** 2 / F.col("_e")) + F.sum("_n") - F.sum("_e")).alias("_chi2"))
+    df_ = (F.col("levels") - 1) * (F.col("_arms") - 1)
+    chi2 = F.when(df_ > 0, F.greatest(F.col("_chi2"), F.lit(0.0)))
+    p = stats.chi_square_tail(chi2, df_)
+    return out.select(*key, "users", "levels", chi2.alias("chi2"), df_.alias("df"), p.alias("p_value"),
+                      (p >= level).alias("balanced"))

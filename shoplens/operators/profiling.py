@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,18 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
                       "_c.min_text", "_c.max_text")
 
 
+def preview(df: DataFrame, key: Sequence[str], table_name: str, n: int = 5) -> DataFrame:
+    """The ``n`` first and last rows in key order, each as its key and as JSON with every column."""
+    row_key = F.concat_ws("|", *[F.col(k).cast("string") for k in key]).alias("row_key")
+    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_text")
+    sides = []
+    for side, order in (("first", [F.asc(k) for k in key]), ("last", [F.desc(k) for k in key])):
+        few = df.orderBy(*order).limit(n)
+        sides.append(few.select(F.lit(table_name).alias("table_name"), F.lit(side).alias("side"),
+                                F.row_number().over(Window.orderBy(*order)).alias("position"), row_key, text))
+    return sides[0].unionByName(sides[1])
+
+
 def key_report(df: DataFrame, key: Sequence[str], table_name: str) -> DataFrame:
     """Rows, distinct keys, exact repeat rows, keys held by differing rows and rows with a null key part."""
     cols = [F.col(f"`{c}`") for c in df.columns]

@@ -55,6 +55,19 @@ def ad_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.global_rank(agg, order, "revenue_rank").drop("_ad_id")
 
 
+def ad_weekly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ad group and ISO week: totals, rates of the totals and revenue per click on days with known revenue."""
+    df = read_unique(spark, base_dir, "ad_stats")
+    known = F.col("total_revenue").isNotNull() & ~F.isnan("total_revenue")
+    weeks = df.groupBy("ad", F.extract(F.lit("YEAROFWEEK"), "date").cast("int").alias("iso_year"),
+                       F.weekofyear("date").alias("iso_week")).agg(
+        *[F.sum(c).alias(c) for c in ("shown", "clicked", "converted")],
+        F.try_divide(F.sum(F.when(known, F.col("total_revenue"))), F.sum(F.when(known, F.col("clicked"))))
+        .alias("revenue_per_click"))
+    return _rates(weeks).select("ad", "iso_year", "iso_week", "shown", "clicked", "converted", "ctr", "cvr",
+                                "revenue_per_click")
+
+
 def daily_metric_grid(spark: SparkSession, base_dir: str, metric: str = "shown") -> DataFrame:
     """Every ad on every date present anywhere in the reports, value null where it has no row."""
     df = read_unique(spark, base_dir, "ad_stats").select("ad", "date", F.col(metric).cast("double").alias("value"))
@@ -131,3 +144,12 @@ SELECT ad, date, value,
        CASE WHEN count(value) OVER w = 10 THEN median(value) OVER w END AS rolling_median
 FROM j WINDOW w AS (PARTITION BY ad ORDER BY date ROWS BETWEEN 5 PRECEDING AND 4 FOLLOWING)
 """
+
+AD_WEEKLY_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT ON (ad, date) *, total_revenue IS NOT NULL AND NOT isnan(total_revenue) AS known FROM ad_stats)
+SELECT ad, CAST(isoyear(date) AS INTEGER) AS iso_year, CAST(weekofyear(date) AS INTEGER) AS iso_week,
+       CAST(sum(shown) AS BIGINT) AS shown, CAST(sum(clicked) AS BIGINT) AS clicked, CAST(sum(converted) AS BIGINT) AS converted,
+       100.0::DOUBLE * sum(clicked) / nullif(sum(shown), 0) AS ctr, 100.0::DOUBLE * sum(converted) / nullif(sum(clicked), 0) AS cvr,
+       sum(total_revenue) FILTER (WHERE known) / nullif(sum(clicked) FILTER (WHERE known), 0) AS revenue_per_click
+FROM s GROUP BY 1, 2, 3
+"""

@@ -72,6 +72,26 @@ def card_txn_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(spark, output_path(spark, base_dir, "derived", "card_txn_enrichment"), build)
 
 
+def card_spend_anomalies(spark: SparkSession, base_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Transactions far above their card's median amount of that hour, in robust standard deviations.
+
+    Medians are taken over counts per amount, so a card with very many transactions stays small.
+    """
+    amount = F.col("transaction_dollar_amount")
+    txns = unique_txns(spark, base_dir).where(amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) < float("inf"))) \
+        .select("txn_id", "credit_card", "date", F.hour("date").alias("hour"), "transaction_dollar_amount")
+    counts = txns.groupBy("credit_card", "hour", "transaction_dollar_amount").agg(F.count(F.lit(1)).alias("n"))
+    typical = counts.groupBy("credit_card", "hour").agg(F.percentile(amount, 0.5, F.col("n")).alias("typical_amount"))
+    spread = counts.join(typical, ["credit_card", "hour"]) \
+        .groupBy("credit_card", F.abs(amount - F.col("typical_amount")).alias("_off")).agg(F.sum("n").alias("n")) \
+        .groupBy("credit_card").agg(F.percentile("_off", 0.5, F.col("n")).alias("_spread")).where("_spread > 0")
+    # 0.6745 scales a median absolute deviation to a standard deviation
+    z = 0.6745 * (amount - F.col("typical_amount")) / F.col("_spread")
+    return txns.join(typical, ["credit_card", "hour"]).join(spread, "credit_card").withColumn("robust_z", z) \
+        .where(F.col("robust_z") > threshold) \
+        .select("txn_id", "credit_card", "date", "hour", "transaction_dollar_amount", "typical_amount", "robust_z")
+
+
 def _holders_limits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "cardholders").select("credit_card", "credit_card_limit")
 
@@ -346,3 +366,12 @@ SELECT 'fraction' AS sample, txn_id, credit_card, transaction_dollar_amount FROM
 UNION ALL
 SELECT 'exact', txn_id, credit_card, transaction_dollar_amount FROM (SELECT * FROM h ORDER BY hv, txn_id LIMIT 25000)
 """
+
+CARD_SPEND_ANOMALIES_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) txn_id, credit_card, date, CAST(hour(date) AS INTEGER) AS hour, transaction_dollar_amount
+           FROM card_txns WHERE isfinite(transaction_dollar_amount)),
+m AS (SELECT *, median(transaction_dollar_amount) OVER (PARTITION BY credit_card, hour) AS typical_amount FROM t),
+s AS (SELECT *, median(abs(transaction_dollar_amount - typical_amount)) OVER (PARTITION BY credit_card) AS spread FROM m)
+SELECT * EXCLUDE (spread), 0.6745::DOUBLE * (transaction_dollar_amount - typical_amount) / spread AS robust_z
+FROM s WHERE spread > 0 AND 0.6745::DOUBLE * (transaction_dollar_amount - typical_amount) / spread > 3.5
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import bands
@@ -51,6 +51,18 @@ def employee_tenure(spark: SparkSession, base_dir: str, cutoff: str = CUTOFF) ->
         bands.bucketize("seniority", n_cuts, n_labels).alias("seniority_band"))
 
 
+def employee_retention_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kaplan-Meier share of employees still on staff after each tenure, per company and for all."""
+    days = employee_tenure(spark, base_dir) \
+        .select(F.explode(F.array(F.col("company_id").cast("string"), F.lit("all"))).alias("company"), "tenure_days", "quit") \
+        .groupBy("company", "tenure_days").agg(F.count(F.lit(1)).alias("_members"), F.sum("quit").alias("quits"))
+    longer = Window.partitionBy("company").orderBy(F.desc("tenure_days"))
+    shorter = Window.partitionBy("company").orderBy("tenure_days")
+    return days.withColumn("at_risk", F.sum("_members").over(longer)) \
+        .withColumn("survival", F.product(1 - F.col("quits") / F.col("at_risk")).over(shorter)) \
+        .where("quits > 0").select("company", "tenure_days", "at_risk", "quits", "survival")
+
+
 def employee_headcount(spark: SparkSession, base_dir: str, first_day: str = FIRST_DAY,
                        last_day: str = CUTOFF) -> DataFrame:
     """Employees on staff per company and day (join and quit days both count).
@@ -117,6 +129,19 @@ def employee_quit_model(spark: SparkSession, base_dir: str, max_depth: int = 8)
                     (prob > 0.5).cast("int").alias("prediction"))
 
 
+def employee_quit_importance(spark: SparkSession, base_dir: str, max_depth: int = 8) -> DataFrame:
+    """Share of each column in a quit-predicting forest's impurity reduction, levels of a category added up."""
+    from ..operators import models
+    from .modeling import prepare
+    p = prepare(quit_model_rows(spark, base_dir), "employee_id", "quit", QUIT_NUMERIC, QUIT_CATEGORICAL)
+    forest = models.fit_forest(p.train, num_trees=50, max_depth=max_depth)
+    shares = dict.fromkeys(QUIT_CATEGORICAL + QUIT_NUMERIC, 0.0)
+    for name, share in zip(p.encoding.names, forest.featureImportances.toArray().tolist(), strict=True):
+        shares[name.split("=")[0]] += share
+    ranked = sorted(shares.items(), key=lambda t: (-t[1], t[0]))
+    return spark.createDataFrame([(c, v, i) for i, (c, v) in enumerate(ranked, 1)], "feature string, importance double, rank int")
+
+
 def employee_knn_select_k(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation accuracy of k-nearest-neighbour quit prediction for k = 2..9, smallest best k chosen."""
     from .visitors import knn_select_k
@@ -145,3 +170,13 @@ SELECT company_id, day, count(*)::BIGINT AS headcount
 FROM e JOIN d ON d.day >= e.join_date AND (e.quit_date IS NULL OR d.day <= e.quit_date)
 GROUP BY ALL
 """
+
+EMPLOYEE_RETENTION_CURVE_SQL = f"""
+WITH t AS ({EMPLOYEE_TENURE_SQL}),
+g AS (SELECT CAST(company_id AS VARCHAR) AS company, tenure_days, quit FROM t UNION ALL SELECT 'all', tenure_days, quit FROM t),
+d AS (SELECT company, tenure_days, count(*) AS members, CAST(sum(quit) AS BIGINT) AS quits FROM g GROUP BY 1, 2),
+r AS (SELECT *, CAST(sum(members) OVER (PARTITION BY company ORDER BY tenure_days DESC) AS BIGINT) AS at_risk FROM d)
+SELECT company, tenure_days, at_risk, quits,
+       product(1 - quits::DOUBLE / at_risk) OVER (PARTITION BY company ORDER BY tenure_days) AS survival
+FROM r QUALIFY quits > 0
+"""

@@ -62,6 +62,11 @@ CORRELATION_COLUMNS = {
 }
 
 
+def table_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first and last five rows of each source table in the order of its key."""
+    return _union([profiling.preview(read_table(spark, base_dir, t), key, t) for t, key in KEYS.items()])
+
+
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric columns in the visitor, staff, purchase and email tables."""
     return _union([profiling.correlation_matrix(read_unique(spark, base_dir, t), cols, t)

@@ -39,6 +39,8 @@ SCHEMAS: dict[str, T.StructType] = {
                          ("purchase_value", _D), ("device_id", _S), ("source", _S),
                          ("browser", _S), ("sex", _S), ("age", _I), ("ip_address", _D),
                          ("class", _I)),
+    "logins": _schema(("login_id", _L), ("user_id", _L), ("login_time", _TS), ("device_id", _S),
+                      ("ip_address", _D)),
     "ip_ranges": _schema(("lower_bound_ip_address", _D), ("upper_bound_ip_address", _D),
                          ("country", _S)),
     "grocery_catalog": _schema(("item_id", _I), ("item_name", _S)),

@@ -278,6 +278,30 @@ def test_dbscan_sweep_matches_brute_force(spark):
     assert lab == _brute_dbscan(pts, 0.05, 3)[0]
 
 
+def test_forest_links_equal_kruskal_across_regions(spark):
+    import random
+    rnd = random.Random(8)
+    side = 24  # cells of a grid that small regions cut into many pieces
+
+    def cell(i):
+        return (i // side + 1000) << 31 | (i % side + 1000)
+
+    edges = [(1.0, i, i + step, rnd.randrange(1, 9)) for i in range(side * side) for step in (1, side, side + 1)
+             if i + step < side * side and (i % side < side - 1 or step == side) and rnd.random() < 0.6]
+    root, want = list(range(side * side)), {}
+    for _, a, b, s in sorted(edges, key=lambda e: -e[3]):
+        while root[a] != a:
+            a = root[a]
+        while root[b] != b:
+            b = root[b]
+        if a != b:
+            root[a] = b
+            want[s] = want.get(s, 0) + 1
+    df = spark.createDataFrame([(e, cell(a), cell(b), s) for e, a, b, s in edges], "eps double, a long, b long, strength long")
+    got = {r["strength"]: r["links"] for r in clustering.forest_links(df, shifts=(1, 3, 31)).collect()}
+    assert got == want
+
+
 def test_connected_components_long_chain_and_keys(spark):
     chain = [(1, i, i + 1) for i in range(1, 200)] + [(2, 7, 3), (2, 3, 9), (2, 20, 21)]
     edges = spark.createDataFrame(chain, "g int, a long, b long")
