@@ -6,12 +6,13 @@ for the threshold is done. The rest sort their shingles rarest first and index o
 
 * a shingle of at most ``RARE`` texts is a key by itself;
 * where the prefix reaches frequent shingles, neighbouring pairs of all frequent ones are keys. If two
-  texts share nothing rare, more than half as many of these pairs are common as either has shingles, so
+  texts share nothing rare, the fewer frequent ones they have, the more of these pairs must be common, so
   each indexes only those with the smallest hashes that can't all be missed.
 
 Texts with a common key are candidates, and their whole sets decide. In long lists each text is first
-compared with a few hubs. Only pairs that are still in different groups are compared one by one, so a
-group of thousands of copies never becomes all its pairs, and no link between groups is missed.
+compared with a few hubs. Only pairs that are still in different groups are compared one by one, and of
+those only pairs with enough frequent shingles, at a key that leaves enough others to share. So a group of
+thousands of copies never becomes all its pairs, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.clustering import connected_components
@@ -119,8 +120,11 @@ def shared_shingles(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     return posted.groupBy("bucket").applyInArrow(count, "home long, digests binary, sizes binary, tokens binary, texts binary")
 
 
-def prefix_keys(token: np.ndarray, df: np.ndarray, n: int, percent: int) -> np.ndarray:
-    """Index keys of a text with ``n`` shingles, of which ``token`` are shared, each by ``df`` texts."""
+def prefix_keys(token: np.ndarray, df: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, int]:
+    """Index keys of a text with ``n`` shingles, of which ``token`` are shared, each by ``df`` texts.
+
+    Keys of pairs come first, in the order of their hashes. The second value counts the frequent shingles.
+    """
     order = np.lexsort((token, df))
     token, df = token[order], df[order]
     prefix = n - -(-percent * n // 100) + 1 - (n - len(token))  # the shingles of this text alone come first
@@ -130,15 +134,15 @@ def prefix_keys(token: np.ndarray, df: np.ndarray, n: int, percent: int) -> np.n
         frequent = token[rare:]
         with np.errstate(over="ignore"):
             pairs = np.sort(mix(frequent[:-1] * np.uint64(0x9E3779B97F4A7C15) + frequent[1:]) | np.uint64(1 << 63))
-        # common pairs are at least 3 s - 1 less both sizes, with s shingles in common
+        # common pairs are at least 3 s - 1 less the frequent shingles of both, with s shingles in common
         share = percent / (100 + percent)
-        common = max(1, int(np.ceil((3 * share - 1) * (1 + percent / 100) * n - 1 - 1e-9)))
-        keys = np.concatenate([keys, pairs[:max(0, len(pairs) - common + 1)]])
-    return keys
+        common = int(np.ceil((3 * share - 1) * (1 + percent / 100) * n - 1 - 1e-9)) + n - len(frequent)
+        keys = np.concatenate([pairs[:max(0, len(pairs) - max(1, common) + 1)], keys])
+    return keys, len(token) - rare
 
 
 def candidate_texts(shared: DataFrame, percent: int) -> DataFrame:
-    """digest, n, sorted shared shingles (packed) and keys of the texts that can have a partner."""
+    """digest, n, frequent shingles, sorted shared ones (packed) and keys of the texts that can have a partner."""
     def run(table: pa.Table) -> pa.Table:
         digest, n = _column(table, "digests", np.int64), _column(table, "sizes", np.int32)
         token, df = _column(table, "tokens", np.uint64), _column(table, "texts", np.int32)
@@ -148,13 +152,13 @@ def candidate_texts(shared: DataFrame, percent: int) -> DataFrame:
         out = []
         for a, b in zip(first, np.append(first[1:], len(digest)), strict=True):
             if 100 * (b - a) >= percent * int(n[a]):
-                keys = prefix_keys(token[a:b], df[a:b], int(n[a]), percent)
-                out.append((int(digest[a]), int(n[a]), token[a:b].tobytes(), keys.view(np.int64)))
+                keys, frequent = prefix_keys(token[a:b], df[a:b], int(n[a]), percent)
+                out.append((int(digest[a]), int(n[a]), frequent, token[a:b].tobytes(), keys.view(np.int64)))
         return pa.table([pa.array(c, k) for c, k in zip(
-            list(zip(*out, strict=True)) or [()] * 4, (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())), strict=True)],
-            names=["digest", "n", "tokens", "keys"])
+            list(zip(*out, strict=True)) or [()] * 5, (*[pa.int64()] * 3, pa.binary(), pa.list_(pa.int64())), strict=True)],
+            names=["digest", "n", "frequent", "tokens", "keys"])
 
-    return shared.groupBy("home").applyInArrow(run, "digest long, n long, tokens binary, keys array<long>")
+    return shared.groupBy("home").applyInArrow(run, "digest long, n long, frequent long, tokens binary, keys array<long>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -171,9 +175,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "na", "nb", "ta", "tb").mapInArrow(run, "a long, b long")
 
 
-def _fits(percent: int):
-    """Sets whose sizes differ more than the threshold allows can't be similar."""
-    return (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+def _needed(percent: int) -> Column:
+    """Shingles that texts of na and nb shingles must have in common."""
+    return F.ceil((percent * (F.col("na") + F.col("nb"))) / F.lit(100 + percent) - 1e-9)
+
+
+def _keys(texts: DataFrame) -> DataFrame:
+    """One row per text and key. Texts that meet first at this key share at most ``usable`` shingles and at
+    most ``left`` keys of its kind."""
+    pair = F.col("key") < 0
+    return texts.select("digest", "n", "frequent", F.posexplode("keys").alias("place", "key")).select(
+        "digest", "n", "key", F.when(pair, F.col("frequent")).otherwise(F.col("n")).alias("usable"),
+        F.when(pair, F.col("frequent") - 1 - F.col("place")).otherwise(F.col("n")).alias("left"))
 
 
 def _merge(label: DataFrame, links: DataFrame) -> DataFrame:
@@ -187,7 +200,7 @@ def _merge(label: DataFrame, links: DataFrame) -> DataFrame:
 
 def text_groups(texts: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
     """digest and label of every text that can have a partner; similar texts reach each other by equal labels."""
-    keys = texts.select("digest", "n", F.explode("keys").alias("key"))
+    keys = _keys(texts)
     lists = keys.groupBy("key").agg(F.count("*").alias("_texts")).where("_texts > 1")
     keys = keys.join(lists, "key").drop("_texts").checkpoint()
     label = texts.select(F.col("digest").alias("node"), F.col("digest").alias("label"))
@@ -195,17 +208,21 @@ def text_groups(texts: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
         placed = keys.join(label.withColumnRenamed("node", "digest"), "digest")
         several = placed.groupBy("key").agg(
             F.min("label").alias("_a"), F.max("label").alias("_b"),
-            F.min(F.struct(F.xxhash64("digest", F.pmod("key", F.lit(HUBS)), F.lit(turn)).alias("h"), "digest", "n", "label")).alias("_hub")
+            F.min(F.struct(F.xxhash64("digest", F.pmod("key", F.lit(HUBS)), F.lit(turn)).alias("h"), "digest", "n", "label", "usable")).alias("_hub")
         ).where("_a < _b")
         if turn < rounds:  # every text with the hub of its list, chosen in one of a few orders
             pairs = placed.join(several, "key").select(
                 F.col("_hub.digest").alias("a"), F.col("_hub.n").alias("na"), F.col("_hub.label").alias("la"),
-                F.col("digest").alias("b"), F.col("n").alias("nb"), F.col("label").alias("lb")).where("la <> lb")
+                F.col("_hub.usable").alias("ua"), F.col("digest").alias("b"), F.col("n").alias("nb"),
+                F.col("label").alias("lb"), F.col("usable").alias("ub")).where("la <> lb")
         else:  # all pairs that share a key and are not yet in one group
             left = placed.join(several.select("key"), "key")
-            a, b = (left.select("key", F.col("digest").alias(s), F.col("n").alias(f"n{s}"), F.col("label").alias(f"l{s}")) for s in "ab")
-            pairs = a.join(b, "key").where("la < lb")
-        label = _merge(label, _verified(pairs.where(_fits(percent)).select("a", "b").distinct(), texts, percent).checkpoint())
+            a, b = (left.select("key", F.col("digest").alias(s), F.col("n").alias(f"n{s}"), F.col("label").alias(f"l{s}"),
+                                F.col("usable").alias(f"u{s}"), F.col("left").alias(f"r{s}")) for s in "ab")
+            pairs = a.join(b, "key").where("la < lb").where(
+                F.least("ra", "rb") >= 3 * _needed(percent) - F.col("ua") - F.col("ub") - 1)
+        pairs = pairs.where(F.least("ua", "ub") >= _needed(percent)).select("a", "b").distinct()
+        label = _merge(label, _verified(pairs, texts, percent).checkpoint())
     return label.withColumnRenamed("node", "digest")
 
 
@@ -217,8 +234,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     that links lead to. A text with fewer words is one shingle; without words it is linked with nothing.
     Repeated rows are copies of each other.
     """
-    if not 60 <= percent <= 100:
-        raise ValueError("pairs of frequent shingles find all links only for 60 % or more")
+    if not 67 <= percent <= 100:
+        raise ValueError("pairs of frequent shingles find all links only for 67 % or more")
     ensure_checkpoint_dir(docs.sparkSession)
     sets = shingle_sets(docs, size).checkpoint()
     total = sets.agg(F.sum("n")).first()[0] or 0

@@ -36,11 +36,11 @@ def word_sets(texts):
 def test_near_copies_equal_brute_force(spark):
     base, rng = prose(1, 60).split(), random.Random(2)
     texts = [None, "", " \n ", "one two", "One  two", "one two three", prose(3, 300), prose(3, 300) + " end"]
-    for _ in range(40):  # a family whose members are now above, now below the threshold
+    for _ in range(200):  # a family whose members are now above, now below the threshold
         w = list(base)
-        for _ in range(rng.randrange(5)):
+        for _ in range(rng.randrange(7)):
             w[rng.randrange(60)] = f"new{rng.randrange(99)}"
-        texts.append(" ".join(w))
+        texts.append(" ".join(w[rng.choice([0, 0, 5]):rng.choice([60, 60, 50])]))
     texts += [" ".join(base)] * 3 + [prose(s, 40) for s in range(10, 20)]
     sets, root = word_sets(texts), list(range(len(texts)))
 
