@@ -1,4 +1,4 @@
-"""Basket rules, fraud rings, split balance and previews against hand-made cases. All rows are made up."""
+"""Basket rules, fraud rings, split balance, quit importances and previews against hand-made cases. All rows are made up."""
 
 import random
 from itertools import combinations
@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from shoplens.operators import baskets, experiments, profiling
-from shoplens.plans import fraud
+from shoplens.plans import employees, fraud
 
 
 def test_association_rules_equal_counted_baskets(spark):
@@ -52,3 +52,13 @@ def test_preview_orders_keys_by_value(spark):
     got = [(r.side, r.position, r.row_key) for r in profiling.preview(df, ["id"], "t", 3).collect()]
     assert sorted(got) == [("first", 1, "1"), ("first", 2, "2"), ("first", 3, "4"), ("last", 1, "33"), ("last", 2, "10"), ("last", 3, "9")]
     assert "note" in profiling.preview(df, ["id"], "t").first().row_text
+
+
+def test_deciding_column_ranks_first_for_quits(spark, tmp_path):
+    rows = [(i, i % 3, "ab"[i % 2], i % 20, 1000.0 * (i * 7 % 90), i % 3 == 1) for i in range(600)]  # company 1 loses everyone
+    spark.createDataFrame(rows, "employee_id long, company_id int, dept string, seniority int, salary double, gone boolean").selectExpr(
+        "employee_id", "company_id", "dept", "seniority", "salary", "DATE'2012-01-02' AS join_date",
+        "IF(gone, DATE'2013-01-02', NULL) AS quit_date").write.parquet(str(tmp_path / "employees.parquet"))
+    got = {r.feature: (r.importance, r.rank) for r in employees.employee_quit_importance(spark, str(tmp_path)).collect()}
+    assert got["company_id"][1] == 1 and set(got) == {"company_id", "dept", "seniority", "salary"}
+    assert sum(v for v, _ in got.values()) == pytest.approx(1)
