@@ -80,16 +80,18 @@ class LanguageFilter:
         return np.clip((out - self.false_rate) / (1 - self.false_rate), 0, 1)
 
 
-def fit(docs: DataFrame, sample_rows: int = 20_000, least_share: float = 1e-5) -> LanguageFilter:
+def fit(docs: DataFrame, language_texts: int = 5_000, least_share: float = 1e-5) -> LanguageFilter:
     """Learn a filter from documents with text and lang; rows where either is null are left out.
 
-    Fits on about ``sample_rows`` rows, chosen by a hash of the text. A language's filter gets the n-grams
-    that make up at least ``least_share`` of its text, which bounds their number by the inverse.
+    Fits on about ``language_texts`` different texts of each language, chosen by a hash, or on all where a
+    language has no more, so a rare language is learned however large the table is. A language's filter gets
+    the n-grams that make up at least ``least_share`` of its text, which bounds their number by the inverse.
     """
     rows = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang is not null and text is not null")
-    part = min(1.0, sample_rows / max(rows.count(), 1))
-    if part < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000))
+    digest = F.xxhash64("text")
+    texts = rows.select("lang", digest.alias("_digest")).distinct().groupBy("lang").agg(F.count("*").alias("_texts"))
+    rows = rows.join(F.broadcast(texts), "lang").where(digest / 2.0 ** 64 + 0.5 <= language_texts / F.col("_texts")) \
+        .select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -131,6 +131,14 @@ def test_languages(spark):
     assert [r.lang_pred for r in rows.orderBy("doc_id").collect()] == ["en", "es", "und", "und", "und"]
 
 
+def test_rare_language_is_learned_in_a_large_table(spark):
+    rare = [f"el perro y los gatos comen pan con queso {end}" for end in ("siempre", "ahora")]
+    common = spark.range(70_000).select(F.lit("en").alias("lang"), F.concat(F.lit("the cat sat on mat "), "id").alias("text"))
+    model = language.fit(common.unionByName(spark.createDataFrame([("es", t) for t in rare], "lang string, text string")))
+    assert model.languages == ["en", "es"]
+    assert language.identify(frame(spark, ["los perros comen queso"]), model).first().lang_pred == "es"
+
+
 def test_quality_tells_noise_from_prose(spark):
     texts = [prose(i, 80) for i in range(30)] + [f"buy{i} " * 60 for i in range(30)] + [None]
     rows = quality.document_statistics(frame(spark, texts)).withColumn("label", F.when(F.col("doc_id") < 30, 1).when(F.col("doc_id") < 60, 0))
