@@ -77,8 +77,37 @@ def _pair_set(word: np.ndarray) -> np.ndarray:
     return out
 
 
-def likeness(word: np.ndarray, landmark_words: np.ndarray) -> np.ndarray:
-    """Kernel of words with landmarks, both as letter codes: 0 up to ALIKE, then rising to 1."""
+def _keys(word: np.ndarray) -> np.ndarray:
+    """Letter codes of every word as one value that can be looked up."""
+    return np.ascontiguousarray(word.astype(np.uint8)).view(f"S{LONGEST}")[:, 0]
+
+
+def padded(word: np.ndarray, landmark_words: np.ndarray) -> np.ndarray:
+    """The landmark that each word is once a letter between its first and last is left out, or -1."""
+    out = np.full(len(word), -1)
+    size = np.count_nonzero(word, axis=1)
+    for i, mark in enumerate(landmark_words):
+        n = np.count_nonzero(mark)
+        if not 3 <= n < LONGEST:
+            continue
+        at = np.flatnonzero((size == n + 1) & (word[:, 0] == mark[0]) & (word[:, n] == mark[n - 1]))
+        head = np.cumprod(word[at, :n] == mark[:n], axis=1).sum(axis=1)
+        tail = np.cumprod(word[at, n:0:-1] == mark[n - 1::-1][:n], axis=1).sum(axis=1)
+        out[at[head + tail >= n]] = i
+    return out
+
+
+def likeness(word: np.ndarray, landmark_words: np.ndarray, plain: np.ndarray | None = None) -> np.ndarray:
+    """Kernel of words with landmarks, both as letter codes: 0 up to ALIKE, then rising to 1.
+
+    One letter more changes most triples of a short word, so a landmark with an inserted letter counts as the
+    landmark itself, unless it is one of the ``plain`` words.
+    """
+    mark = padded(word, landmark_words)
+    if plain is not None and len(plain):
+        mark[np.isin(_keys(word), _keys(plain))] = -1
+    if (mark >= 0).any():
+        word = np.where((mark >= 0)[:, None], landmark_words[mark], word)
     out = np.zeros((len(word), len(landmark_words)), dtype=np.float32)
     if not out.size:
         return out
@@ -140,12 +169,12 @@ class Signs:
     like: np.ndarray
 
 
-def find_signs(column: pa.Array, landmark_words: np.ndarray) -> Signs:
+def find_signs(column: pa.Array, landmark_words: np.ndarray, plain: np.ndarray | None = None) -> Signs:
     """Look for words like a landmark. Each distinct word of the column is compared once."""
     w = words(column)
     start, stop, hashes, first = joined_letters(w)
     _, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-    like = likeness(letters(w.raw, start[at], stop[at]), landmark_words)
+    like = likeness(letters(w.raw, start[at], stop[at]), landmark_words, plain)
     place = np.flatnonzero(like.any(axis=1)[back])
     sentence = np.searchsorted(first, place, side="right") - 1
     _, once = np.unique(sentence.astype(np.int64) * max(len(at), 1) + back[place], return_index=True)
@@ -155,16 +184,20 @@ def find_signs(column: pa.Array, landmark_words: np.ndarray) -> Signs:
 
 @dataclass
 class ToxicityModel:
-    """``weight`` is the machine's weight per kernel value, the Nystroem projection included."""
+    """``weight`` is the machine's weight per kernel value, the Nystroem projection included.
+
+    ``plain`` holds ordinary words that only look like a landmark with an inserted letter.
+    """
 
     landmark_words: np.ndarray
     weight: np.ndarray
     bias: float
     slope: float = 4.0
+    plain: np.ndarray | None = None
 
     def score(self, column: pa.Array) -> np.ndarray:
         """Probability-like score of every text from its worst sentence."""
-        signs = find_signs(column, self.landmark_words)
+        signs = find_signs(column, self.landmark_words, self.plain)
         worst = np.zeros(len(column))
         if len(signs.row):
             _, first = np.unique(signs.sentence, return_index=True)
@@ -231,12 +264,30 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, landmarks
     raw = np.frombuffer(b"".join(bytes(r["word"]) for r in found), np.uint8)
     ends = np.cumsum([len(r["word"]) for r in found])
     marks = letters(raw, np.append(0, ends[:-1]), ends)
-    values, vectors = np.linalg.eigh(likeness(marks, marks).astype(float))
+
+    def lookalikes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 0):
+            w = words(batch.column(0))
+            _, first, back = np.unique(w.hashes, return_index=True, return_inverse=True)
+            code = letters(w.raw, w.start[first], w.stop[first])
+            row = np.repeat(np.arange(len(batch)), np.diff(w.first))
+            at = np.flatnonzero((padded(code, marks) >= 0)[back])
+            once = np.unique(back[at] * len(batch) + row[at])
+            word = [code[i].astype(np.uint8).tobytes() for i in once // len(batch)]
+            yield pa.record_batch([pa.array(word, pa.binary()), batch.column(1).take(pa.array(once % len(batch)))],
+                                  names=["word", "label"])
+
+    # "flat" is no "fat": such words are as common in clean documents as in toxic ones
+    ordinary = sample.mapInArrow(lookalikes, "word binary, label int").groupBy("word") \
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")) \
+        .where(F.col("clean") / clean >= F.col("toxic") / toxic).collect()
+    plain = np.frombuffer(b"".join(bytes(r["word"]) for r in ordinary), np.uint8).reshape(-1, LONGEST).astype(np.int64)
+    values, vectors = np.linalg.eigh(likeness(marks, marks, marks).astype(float))
     project = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])  # Nystroem coordinates
 
     def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 0):
-            signs = find_signs(batch.column(0), marks)
+            signs = find_signs(batch.column(0), marks, plain)
             _, first = np.unique(signs.sentence, return_index=True)
             sums = np.add.reduceat(signs.like[signs.word], first) if len(first) else np.zeros((0, len(marks)))
             label = batch.column(1).to_numpy(zero_copy_only=False)[signs.row[first]]
@@ -249,7 +300,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, landmarks
     y = np.append(np.where(seen.column("label").to_numpy() == 1, 1.0, -1.0), -1.0)
     n = np.append(seen.column("n").to_numpy(), clean).astype(float)
     w = squared_hinge(x, y, n)
-    return ToxicityModel(marks, project @ w[:-1], float(w[-1]))
+    return ToxicityModel(marks, project @ w[:-1], float(w[-1]), plain=plain)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

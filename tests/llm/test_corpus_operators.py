@@ -152,7 +152,18 @@ def test_disguised_insults_are_toxic(spark):
     model = toxicity.fit(frame(spark, texts), labels)
     rows = toxicity.score(frame(spark, ["you block-head", "you b l o c k h e a d", "you blockhxead", "a fine day", None, ""]), model)
     score = [r.score for r in rows.orderBy("doc_id").collect()]
-    assert min(score[:2]) > 0.5 > max(score[3:]) and score[2] > 2 * max(score[3:])
+    assert min(score[:3]) > 0.5 > max(score[3:])
+
+
+def test_short_insults_with_an_inserted_letter_are_toxic(spark):
+    # made-up texts; "morion" is an ordinary word here, though it is "moron" with one letter more
+    ends = [". what a fine morion", ". what an idiot", ". what a day", ". you moron", ". a good day", ". such a loser"]
+    texts = [prose(i, 30) + ends[i % 6] for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, label int")
+    model = toxicity.fit(frame(spark, texts), labels)
+    asked = ["you idxiot", "you moxron", "you loxser", "idiiot", "a morion", "come closer"]
+    score = [r.score for r in toxicity.score(frame(spark, asked), model).orderBy("doc_id").collect()]
+    assert min(score[:4]) >= 0.5 > max(score[4:])
 
 
 def test_neighbours_of_small_tables_are_exact(spark):
