@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from .words import Words, range_hashes, slices, words
 
-LONGEST = 24  # letters of a word that the kernel looks at; a longer one is cut into pieces of that length
+LONGEST = 24  # letters that the kernel looks at; a longer word is also compared piece by piece
+PIECES = 1 << 15  # pieces compared at a time, which bounds the temporary arrays
 SPAN = 7  # letters that three matching ones may spread over
 DECAY = 0.6  # weight of every letter between the first and the last match
 ALIKE = 0.55  # kernel values up to this count as no likeness
@@ -33,17 +34,24 @@ _LETTER[128:] = 27 + np.arange(128) % 5
 CODES = 1 << 15
 
 
-def letters(raw: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """Letter codes of each byte range, left-aligned in rows of LONGEST, zero-filled."""
+def _codes(raw: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Letter codes of all byte ranges in a row, and the limits of each range in them."""
     size = stop - start
     row = np.repeat(np.arange(len(start)), size)
     code = _LETTER[raw[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + start[row]]]
-    row, code = row[code > 0], code[code > 0]
-    first = np.searchsorted(row, np.arange(len(start)))
-    at = np.arange(len(row)) - first[row]
-    out = np.zeros((len(start), LONGEST), dtype=np.int64)
-    out[row[at < LONGEST], at[at < LONGEST]] = code[at < LONGEST]
-    return out
+    return code[code > 0], np.searchsorted(row[code > 0], np.arange(len(start) + 1))
+
+
+def _rows(code: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Runs of at most LONGEST letters, left-aligned in rows, zero-filled."""
+    step = np.arange(LONGEST)
+    return np.where(step < size[:, None], np.append(code, 0)[np.minimum(first[:, None] + step, len(code))], 0)
+
+
+def letters(raw: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Letter codes of each byte range, left-aligned in rows of LONGEST, zero-filled."""
+    code, limits = _codes(raw, start, stop)
+    return _rows(code, limits[:-1], np.diff(limits))
 
 
 def _triples(word: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
@@ -136,6 +144,27 @@ def likeness(word: np.ndarray, landmark_words: np.ndarray, plain: np.ndarray | N
     return np.clip((out - ALIKE) / (1 - ALIKE), 0, 1)
 
 
+def piece_likeness(code: np.ndarray, size: np.ndarray, landmark_words: np.ndarray, plain: np.ndarray | None = None) -> np.ndarray:
+    """The largest likeness of any piece of each word, given as letter codes in a row, with each landmark.
+
+    Pieces start at every letter and are as long as a landmark or one letter longer, as an insult would be
+    lost among the other letters of a longer piece.
+    """
+    out = np.zeros((len(size), len(landmark_words)), dtype=np.float32)
+    word = np.repeat(np.arange(len(size)), size)
+    left = np.repeat(np.cumsum(size), size) - np.arange(len(code))  # letters from here to the word's end
+    sizes = np.count_nonzero(landmark_words, axis=1)
+    for n in np.unique([sizes, np.minimum(sizes + 1, LONGEST)]):
+        mine = np.flatnonzero((sizes == n) | (sizes + 1 == n))
+        first = np.flatnonzero(left >= n)
+        for i in range(0, len(first), PIECES):
+            at = first[i:i + PIECES]
+            like = likeness(_rows(code, at, np.full(len(at), n)), landmark_words[mine], plain)
+            hit = np.flatnonzero(like.any(axis=1))
+            np.maximum.at(out, (word[at[hit]][:, None], mine), like[hit])
+    return out
+
+
 def joined_letters(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ranges and hashes of words and where sentences start; three or more single letters in a row are one word."""
     starts = w.after_break()
@@ -174,7 +203,14 @@ def find_signs(column: pa.Array, landmark_words: np.ndarray, plain: np.ndarray |
     w = words(column)
     start, stop, hashes, first = joined_letters(w)
     _, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-    like = likeness(letters(w.raw, start[at], stop[at]), landmark_words, plain)
+    code, limits = _codes(w.raw, start[at], stop[at])
+    size = np.diff(limits)
+    like = likeness(_rows(code, limits[:-1], size), landmark_words, plain)
+    # where one word ends and the next begins is also lost in a sentence that is spelled out
+    spelled = (size > 3) & (stop[at] - start[at] >= 2 * size - 1)
+    cut = (size > LONGEST) | spelled
+    if cut.any():
+        like[cut] = np.maximum(like[cut], piece_likeness(code[np.repeat(cut, size)], size[cut], landmark_words, plain))
     place = np.flatnonzero(like.any(axis=1)[back])
     sentence = np.searchsorted(first, place, side="right") - 1
     _, once = np.unique(sentence.astype(np.int64) * max(len(at), 1) + back[place], return_index=True)

@@ -155,15 +155,17 @@ def test_disguised_insults_are_toxic(spark):
     assert min(score[:3]) > 0.5 > max(score[3:])
 
 
-def test_short_insults_with_an_inserted_letter_are_toxic(spark):
+def test_short_insults_with_an_inserted_letter_or_spelled_out_are_toxic(spark):
     # made-up texts; "morion" is an ordinary word here, though it is "moron" with one letter more
     ends = [". what a fine morion", ". what an idiot", ". what a day", ". you moron", ". a good day", ". such a loser"]
     texts = [prose(i, 30) + ends[i % 6] for i in range(60)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, label int")
     model = toxicity.fit(frame(spark, texts), labels)
-    asked = ["you idxiot", "you moxron", "you loxser", "idiiot", "a morion", "come closer"]
+    late = "everybody in this town knows that you are an idiot"
+    asked = ["you idxiot", "you moxron", "you loxser", "idiiot", " ".join(late.replace(" ", "")), late.replace(" ", "_"),
+             " ".join("youareanidiot"), "a morion", "come closer", " ".join("everybodyinthistownknowsthatitisafineday")]
     score = [r.score for r in toxicity.score(frame(spark, asked), model).orderBy("doc_id").collect()]
-    assert min(score[:4]) >= 0.5 > max(score[4:])
+    assert min(score[:7]) >= 0.5 > max(score[7:])
 
 
 def test_neighbours_of_small_tables_are_exact(spark):
