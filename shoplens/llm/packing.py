@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from ..session import ensure_checkpoint_dir
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # one token wherever it stands in a text; its id follows those of the merged tokens
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -34,7 +35,7 @@ def load_encoder(ranks_file: str):
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def default_ranks_file() -> str:
@@ -51,7 +52,7 @@ def token_pieces(docs: DataFrame, size: int = 1024, end_id: int = 2, ranks_file:
     path = ranks_file or default_ranks_file()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(path).encode_ordinary
+        encode = partial(load_encoder(path).encode, allowed_special={END_OF_TEXT})
         for batch in batches:
             out = ([], [], [], [], [])
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):

@@ -60,7 +60,7 @@ def test_near_copies_equal_brute_force(spark):
 
 def test_packing_is_gapless_and_keeps_ids(spark):
     from tokenizers import Tokenizer
-    texts = [None, "", "a short one", prose(5, 900), "naïve café\n\n  x"] + [prose(s, s * 7) for s in range(20)]
+    texts = [None, "", "a short one", prose(5, 900), "naïve café\n\n  x", "one  <|endoftext|> two<|endoftext|>"] + [prose(s, s * 7) for s in range(20)]
     pieces = packing.token_pieces(frame(spark, texts))
     rows = packing.pack(pieces, key=["doc_id", "piece"]).collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
