@@ -75,11 +75,23 @@ def template(w: Words) -> tuple[np.ndarray, np.ndarray]:
     return token, np.where(token == core, np.uint64(0), core)
 
 
-def template_windows(rows: DataFrame, key: str, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``size`` template tokens: id, first word, hash and placeholder values.
-
-    Windows with more placeholders than ordinary words are left out, as are windows with a hash not in
-    ``wanted``, if given (sorted). A text shorter than a window is one window.
+def _at_start(w: Words, token: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens and values that words would have as the first and as the second word of a text."""
+    core, number = np.where(slot == 0, token, slot), token == NUMBER
+    first = np.where(number, NUMBER, core)
+    name = w.capitalised() & ~w.after_break(b".!?:\"") & (token != NUMBER) & (token != UNIT)
+    second = np.where(name, NAME, token)
+    return first, np.where(number, core, np.uint64(0)), second, np.where(name, core, slot)
+
+
+def template_windows(rows: DataFrame, key: str, size: int, wanted: np.ndarray | None = None,
+                     lengths: list[int] | None = None) -> DataFrame:
+    """Windows of template tokens: id, first word, hash and placeholder values.
+
+    Without ``wanted``, texts are cut into windows of ``size`` words, and a shorter text is one window.
+    Windows with more placeholders than ordinary words say too little: they are left out, or stand for
+    their exact words where a text has no others. With ``wanted`` (sorted hashes), windows of all
+    ``lengths`` with such a hash are returned, also those that match only as the start of a text.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.uint64(0x9E3779B97F4A7C15)
@@ -87,28 +99,56 @@ def template_windows(rows: DataFrame, key: str, size: int, wanted: np.ndarray |
             w = words(batch.column(1))
             token, slot = template(w)
             counts = np.diff(w.first)
-            made = np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
-            row = np.repeat(np.arange(len(counts)), made)
-            number = np.arange(made.sum()) - np.repeat(np.cumsum(made) - made, made)
-            at, length = w.first[row] + number, np.minimum(counts[row], size)
-            token, slot = (np.concatenate([x, np.zeros(size, np.uint64)]) for x in (token, slot))
-            values, ordinary = length.astype(np.uint64), np.zeros(len(row), np.int64)
-            with np.errstate(over="ignore"):
-                for k in range(size):
-                    inside = k < length
-                    values = values * base + np.where(inside, token[at + k], np.uint64(0))
-                    ordinary += inside & (slot[at + k] == 0)
-            values = mix(values)
-            keep = 2 * ordinary >= length
-            if wanted is not None:
-                keep &= wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
-            keep = np.flatnonzero(keep)
-            slots = slot[at[keep][:, None] + np.arange(size)].view(np.int64)
-            yield pa.record_batch(
-                [batch.column(0).take(pa.array(row[keep])), pa.array(number[keep].astype(np.int32)),
-                 pa.array(values[keep].view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(keep) + 1, dtype=np.int32) * size), pa.array(slots.ravel()))],
-                names=["id", "at", "hash", "slots"])
+            if wanted is not None and len(token):
+                token1, slot1, token2, slot2 = _at_start(w, token, slot)
+                differs = token1 != token
+                differs[:-1] |= token2[1:] != token[1:]
+            for n in lengths or range(1, size + 1):
+                fits = counts >= n if wanted is not None or n == size else counts == n
+                made = np.where(fits, counts - n + 1, 0)
+                if not made.any():
+                    continue
+                row = np.repeat(np.arange(len(counts)), made)
+                number = np.arange(made.sum()) - np.repeat(np.cumsum(made) - made, made)
+                start = np.zeros(len(row), dtype=bool)
+                if wanted is not None:
+                    again = np.flatnonzero(differs[w.first[row] + number])
+                    row, number = np.append(row, row[again]), np.append(number, number[again])
+                    start = np.append(start, np.ones(len(again), dtype=bool))
+                at = w.first[row] + number
+
+                def word(k: int, some: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+                    i = at[some] + k
+                    if k > 1 or wanted is None:
+                        return token[i], slot[i]
+                    t, v = (token1, slot1) if k == 0 else (token2, slot2)
+                    return np.where(start[some], t[i], token[i]), np.where(start[some], v[i], slot[i])
+
+                values, ordinary = np.full(len(row), n, np.uint64), np.zeros(len(row), np.int64)
+                with np.errstate(over="ignore"):
+                    for k in range(n):
+                        t, v = word(k)
+                        values = values * base + t
+                        ordinary += v == 0
+                    heavy = np.flatnonzero(2 * ordinary < n)
+                    exact = np.full(len(heavy), ~np.uint64(n))
+                    for k in range(n):
+                        t, v = word(k, heavy)
+                        exact = exact * base + np.where(v == 0, t, v)
+                values[heavy] = exact
+                values = mix(values)
+                if wanted is None:
+                    light = np.bincount(row[2 * ordinary >= n], minlength=len(counts)) > 0
+                    keep = (2 * ordinary >= n) | ~light[row]
+                else:
+                    keep = wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
+                keep = np.flatnonzero(keep)
+                slots = np.stack([word(k, keep)[1] for k in range(n)], axis=1).view(np.int64)
+                yield pa.record_batch(
+                    [batch.column(0).take(pa.array(row[keep])), pa.array(number[keep].astype(np.int32)),
+                     pa.array(values[keep].view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(keep) + 1, dtype=np.int32) * n), pa.array(slots.ravel()))],
+                    names=["id", "at", "hash", "slots"])
 
     return rows.select(F.col(key).cast("long"), F.col("text").cast("string")).where(F.col(key).isNotNull()).mapInArrow(cut, WINDOW)
 
@@ -125,10 +165,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10, min_share:
     blocks = max(1, -(-items.count() // BLOCK))
     found = None
     for block in range(blocks):
-        part = items.where(F.pmod("hash", F.lit(blocks)) == block).select("hash").distinct().toArrow()
+        part = items.where(F.pmod("hash", F.lit(blocks)) == block).select("hash", F.size("slots").alias("n")).distinct().toArrow()
         wanted = np.sort(part.column("hash").to_numpy().view(np.uint64))
         if len(wanted):
-            hits = template_windows(docs, "doc_id", size, wanted)
+            hits = template_windows(docs, "doc_id", size, wanted, sorted(set(part.column("n").to_pylist())))
             found = hits if found is None else found.unionByName(hits)
     if found is None:
         found = template_windows(docs.limit(0), "doc_id", size)

@@ -124,6 +124,14 @@ def test_changed_benchmark_item_is_found(spark):
     assert got == {(0, 7, False), (1, 7, True)}
 
 
+def test_short_and_numeric_items_are_found_inside_longer_documents(spark):
+    items = ["What is the capital of France?", "12 7 19 + 5 3", "Who wrote the old book about Maria and her two sisters?"]
+    docs = frame(spark, [f"{prose(i, 20)} {item} {prose(i + 9, 20)}" for i, item in enumerate(items)] + ["and 12 7 18 + 5 3 is no copy of it at all"])
+    marks = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.changed) for r in templates.find_leaks(docs, marks).collect()}
+    assert got == {(0, 0, False), (1, 1, False), (2, 2, False)}
+
+
 def test_languages(spark):
     one, two = ("the cat and the dog sat on the mat " * 3, "el perro y los gatos comen pan con queso " * 3)
     learn = spark.createDataFrame([("en", one), ("es", two), (None, one), ("en", None)] * 5, "lang string, text string")
