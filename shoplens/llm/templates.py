@@ -3,7 +3,7 @@
 Numbers, names (capitalised words inside a sentence) and units (after a number) become typed
 placeholders. Windows of the resulting template are hashed and joined with those of the benchmark. A
 match stands only if the exchanged values are consistent: each value of the item always has the same
-counterpart in the document.
+counterpart in the document. Two values may have the same one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .words import Words, mix, slices, words
@@ -25,6 +25,7 @@ minutes ml mm month months mph ounce ounces oz pence percent pm pound pounds s s
 year years yen""".split()
 NUMBER, NAME, UNIT = (np.uint64(n) for n in (0x11, 0x22, 0x33))
 BLOCK = 1 << 20  # benchmark windows that a pass over the documents looks for, 8 MB of hashes
+NEAR = 8  # words by which parts of one copy may have moved against each other
 WINDOW = "id long, at int, hash long, slots array<long>"
 
 
@@ -174,14 +175,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10, min_share:
         found = template_windows(docs.limit(0), "doc_id", size)
     pairs = found.select(F.col("id").alias("doc_id"), F.col("at").alias("_at"), "hash", F.col("slots").alias("_theirs")) \
         .join(items.select(F.col("id").alias("item_id"), "at", "hash", "slots"), "hash")
-    # one copy of an item keeps the same distance between its words and the document's
-    copies = pairs.groupBy("doc_id", "item_id", (F.col("_at") - F.col("at")).alias("_shift")).agg(
-        F.count_distinct("at").alias("_found"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "_theirs")))).alias("_values"))
-    values = F.filter("_values", lambda v: v["slots"] != 0)
-    sides = [F.size(F.array_distinct(values[side])) for side in ("slots", "_theirs")]
-    return copies.join(total, "item_id").where((F.col("_found") >= min_share * F.col("_windows"))
-                                               & (sides[0] == F.size(values)) & (sides[1] == F.size(values))) \
-        .groupBy("doc_id", "item_id").agg(
-            F.max(F.col("_found") / F.col("_windows")).alias("share"),
-            F.min(F.exists(values, lambda v: v["slots"] != v["_theirs"])).alias("changed"))
+    # a copy keeps its distance to the item's words, or nearly so where words were added or removed; every two
+    # distances up to NEAR apart share one of the overlapping ranges
+    shift = F.col("_at") - F.col("at")
+    part = F.floor(shift / NEAR)
+    ranges = [F.struct(F.lit(width).alias("width"), first.cast("long").alias("first"))
+              for width, first in ((1, shift), (2 * NEAR, part), (2 * NEAR, part + 1))]
+    places = F.filter(F.transform(F.arrays_zip("slots", "_theirs"), lambda v, i: F.struct(
+        (F.col("at") + i).alias("place"), v["slots"].alias("item"), v["_theirs"].alias("doc"))), lambda v: v["item"] != 0)
+    copies = pairs.select("doc_id", "item_id", "at", places.alias("_places"), F.explode(F.array(*ranges)).alias("_range")) \
+        .groupBy("doc_id", "item_id", "_range").agg(
+            F.count_distinct("at").alias("_found"), F.array_distinct(F.flatten(F.collect_set("_places"))).alias("_values")) \
+        .join(total, "item_id").where(F.col("_found") >= min_share * F.col("_windows"))
+
+    def everywhere(v: Column) -> Column:
+        """Whether the document's value stands at every place of the item's."""
+        same = F.filter("_values", lambda x: x["item"] == v["item"])
+        return F.size(F.filter(same, lambda x: x["doc"] == v["doc"])) == F.size(F.array_distinct(same["place"]))
+
+    def n_items(values: Column) -> Column:
+        return F.size(F.array_distinct(values["item"]))
+
+    steady = copies.withColumn("_steady", F.filter("_values", everywhere))
+    return steady.where(n_items(F.col("_steady")) == n_items(F.col("_values"))).groupBy("doc_id", "item_id").agg(
+        F.max(F.col("_found") / F.col("_windows")).alias("share"),
+        F.min(n_items(F.filter("_steady", lambda v: v["item"] == v["doc"])) < n_items(F.col("_values"))).alias("changed"))

@@ -124,6 +124,15 @@ def test_changed_benchmark_item_is_found(spark):
     assert got == {(0, 7, False), (1, 7, True)}
 
 
+def test_item_with_added_words_or_merged_values_is_found(spark):
+    item = ("a farmer in the north has 3 red barns and 5 green sheds that he wants to paint before winter and so he asks Maria "
+            "to bring 1200 small tins of paint from the shop in town by the end of this week")
+    changes = [("Maria", "Mary Ann"), ("1200", "1 200"), ("before winter", "long before winter"), ("3", "6")]
+    docs = frame(spark, [f"{prose(i, 20)} {item.replace(*change).replace('5', '6')} {prose(i + 9, 20)}" for i, change in enumerate(changes)])
+    found = templates.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.changed) for r in found.collect()} == {(0, True), (1, True), (2, True), (3, True)}
+
+
 def test_short_and_numeric_items_are_found_inside_longer_documents(spark):
     items = ["What is the capital of France?", "12 7 19 + 5 3", "Who wrote the old book about Maria and her two sisters?"]
     docs = frame(spark, [f"{prose(i, 20)} {item} {prose(i + 9, 20)}" for i, item in enumerate(items)] + ["and 12 7 18 + 5 3 is no copy of it at all"])
