@@ -9,7 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, shared_dir
-from . import language, near_copies, neighbours, packing, passages, quality, secrets, templates, toxicity, warc
+from . import (
+    centroids,
+    divergence,
+    exact_copies,
+    language,
+    near_copies,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    secrets,
+    templates,
+    toxicity,
+    warc,
+)
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -100,3 +114,18 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select(warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes",
                           F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
                           warc.page_of(F.col("refers_to")).alias("refers_to"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources in its language."""
+    return divergence.source_divergence(read(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every vector of 64 components, after five rounds of moving them."""
+    return centroids.cluster(read(spark, tables_dir, "embeddings"))
+
+
+def copied_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays for each text that several have, apart from white space."""
+    return exact_copies.exact_copies(read(spark, tables_dir, "documents"))
