@@ -16,6 +16,7 @@ from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ SPILL = 400_000  # entries of a table of stripes
 _PIECE = 1 << 20  # bytes of a text split into terms at a time
 _CELLS = 1 << 20  # counts compared at a time
 _STRIPE = ["lang", "term", "documents", "sources", "counts"]
+_TYPES = [pa.string(), pa.binary(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
 
 # bytes to letters: A-Z lowered, a-z and everything beyond ASCII kept, the rest to spaces
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -49,14 +51,13 @@ def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def spill() -> Iterator[pa.RecordBatch]:
         for lang, held in documents.items():
-            found = list(held)
-            for at in range(0, len(found), 50_000):
-                part = found[at:at + 50_000]
-                stripes = [{source: c[t] for source, c in counts[lang].items() if t in c} for t in part]
-                yield pa.record_batch([
-                    pa.array([lang] * len(part)), pa.array(part, pa.binary()), pa.array([held[t] for t in part]),
-                    pa.array([list(s) for s in stripes], pa.list_(pa.string())),
-                    pa.array([list(s.values()) for s in stripes], pa.list_(pa.int64()))], names=_STRIPE)
+            number = dict(zip(held, range(len(held)), strict=True))
+            of = counts[lang]
+            sizes = [len(c) for c in of.values()]
+            term = np.fromiter((number[t] for c in of.values() for t in c), np.int64, sum(sizes))
+            count = np.fromiter((n for c in of.values() for n in c.values()), np.int64, sum(sizes))
+            yield _striped(pa.array([lang]).take(pa.array(np.zeros(len(held), np.int64))), pa.array(held, pa.binary()),
+                           np.fromiter(held.values(), np.int64, len(held)), term, np.repeat(np.arange(len(of)), sizes), list(of), count)
         documents.clear()
         counts.clear()
 
@@ -72,33 +73,51 @@ def _stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from spill()
 
 
+def _striped(langs: pa.Array, found: pa.Array, documents: np.ndarray, term: np.ndarray, source: np.ndarray,
+             names: list[str], count: np.ndarray) -> pa.RecordBatch:
+    """Stripes of the terms ``found``; entry i adds ``count[i]`` for a source to term ``term[i]``."""
+    cell, at = np.unique(term * len(names) + source, return_inverse=True)
+    sums = np.zeros(len(cell), np.int64)
+    np.add.at(sums, at, count)
+    offsets = pa.array(np.searchsorted(cell, np.arange(len(found) + 1) * len(names)).astype(np.int32))
+    sources = pa.array(names, pa.string()).take(pa.array(cell % max(1, len(names))))
+    return pa.record_batch([langs, found, pa.array(documents), pa.ListArray.from_arrays(offsets, sources),
+                            pa.ListArray.from_arrays(offsets, pa.array(sums))], names=_STRIPE)
+
+
 def _merged(least: int):
     """Stripes in the order of their terms, equal ones added up, without terms in fewer than ``least`` documents."""
+    def merge(rows: pa.RecordBatch) -> pa.RecordBatch:
+        """One stripe per term of the rows; the last one may be in too few documents, as more rows may follow."""
+        lang, term, documents = rows.column(0), rows.column(1), rows.column(2).to_numpy()
+        new = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(term[1:], term[:-1])).to_numpy(zero_copy_only=False)
+        start = np.append(0, np.flatnonzero(new) + 1)
+        total = np.add.reduceat(documents, start)
+        keep = total >= least
+        keep[-1] = True
+        run = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(rows))))
+        rows = rows.filter(pa.array(keep[run]))
+        run = np.cumsum(keep)[run[keep[run]]] - 1
+        sources = rows.column(3).flatten().dictionary_encode()
+        first = pa.array(start[keep])
+        return _striped(lang.take(first), term.take(first), total[keep],
+                        np.repeat(run, pc.list_value_length(rows.column(3)).to_numpy()), sources.indices.to_numpy().astype(np.int64),
+                        sources.dictionary.to_pylist(), rows.column(4).flatten().to_numpy())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, documents, counts, out = None, 0, Counter(), []
+        last = None
         for batch in batches:
-            for lang, term, n, sources, c in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (lang, term) != key:
-                    if documents >= least:
-                        out.append((*key, documents, list(counts), list(counts.values())))
-                    key, documents, counts = (lang, term), 0, Counter()
-                documents += n
-                for source, number in zip(sources, c, strict=True):
-                    counts[source] += number
-            yield _batch(out)
-            out = []
-        if documents >= least:
-            yield _batch([(*key, documents, list(counts), list(counts.values()))])
+            if len(batch):
+                batch = batch.cast(pa.schema(zip(_STRIPE, _TYPES, strict=True)))
+                merged = merge(batch if last is None else pa.concat_batches([last, batch]))
+                yield merged[:-1]
+                last = merged[-1:]
+        if last is not None and last.column(2)[0].as_py() >= least:
+            yield last
 
     return run
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(c, t) for c, t in zip(
-        list(zip(*rows, strict=True)) or [()] * 5, (pa.string(), pa.binary(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())),
-        strict=True)], names=_STRIPE)
-
-
 def share(count: np.ndarray, total: np.ndarray | int) -> np.ndarray:
     """1 + floor(10**9 * (count + 1) / total), by long division, which stays within 64 bits."""
     rest = count + 1
