@@ -18,6 +18,7 @@ thousands of copies never becomes all its pairs, and no link between groups is m
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -189,21 +190,19 @@ def _keys(texts: DataFrame) -> DataFrame:
         F.when(pair, F.col("frequent") - 1 - F.col("place")).otherwise(F.col("n")).alias("left"))
 
 
-def _merge(label: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels (node, label) after joining the groups that links (a, b) connect."""
-    a, b = (label.select(F.col("node").alias(s), F.col("label").alias(f"l{s}")) for s in "ab")
-    between = links.join(a, "a").join(b, "b").select(F.col("la").alias("a"), F.col("lb").alias("b")).where("a <> b").distinct()
-    merged = connected_components(between.selectExpr("explode(array(a, b)) as node").distinct(), between)
-    return label.join(merged.select(F.col("node").alias("label"), F.col("label").alias("_to")), "label", "left") \
-        .select("node", F.coalesce("_to", "label").alias("label")).checkpoint()
+def _smaller(label: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels (node, label) where each b takes the smallest label that its links (a, b) lead to, or keeps its own."""
+    offered = links.join(label.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(F.min("label").alias("_offered"))
+    return label.join(offered, "node", "left").select("node", F.least("label", "_offered").alias("label"))
 
 
 def text_groups(texts: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
-    """digest and label of every text that can have a partner; similar texts reach each other by equal labels."""
+    """digest and label of every text that is similar to another one; links lead between texts with equal labels."""
     keys = _keys(texts)
     lists = keys.groupBy("key").agg(F.count("*").alias("_texts")).where("_texts > 1")
     keys = keys.join(lists, "key").drop("_texts").checkpoint()
     label = texts.select(F.col("digest").alias("node"), F.col("digest").alias("label"))
+    found = []
     for turn in range(rounds + 1):
         placed = keys.join(label.withColumnRenamed("node", "digest"), "digest")
         several = placed.groupBy("key").agg(
@@ -222,8 +221,11 @@ def text_groups(texts: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
             pairs = a.join(b, "key").where("la < lb").where(
                 F.least("ra", "rb") >= 3 * _needed(percent) - F.col("ua") - F.col("ub") - 1)
         pairs = pairs.where(F.least("ua", "ub") >= _needed(percent)).select("a", "b").distinct()
-        label = _merge(label, _verified(pairs, texts, percent).checkpoint())
-    return label.withColumnRenamed("node", "digest")
+        found.append(_verified(pairs, texts, percent).checkpoint())
+        if turn < rounds:  # equal labels need not name whole groups yet: they only save comparisons
+            label = _smaller(_smaller(label, found[-1].toDF("b", "a")), found[-1]).checkpoint()
+    links = reduce(DataFrame.unionByName, found)
+    return connected_components(links.selectExpr("explode(array(a, b)) as node"), links).withColumnRenamed("node", "digest")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:

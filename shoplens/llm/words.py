@@ -94,12 +94,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[limits[0]:limits[-1]], limits - limits[0]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: int = 1, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of about ``size`` bytes of text, or one row, which bounds what a task holds in arrays."""
+def slices(batches: Iterable[pa.RecordBatch], column: int = 1, size: int = 4 << 20, rows: int = 1 << 15) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of about ``size`` bytes of text and at most ``rows`` rows, which bounds what a task
+    holds in arrays. A text over ``size`` bytes is a piece of its own."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths, dtype=np.int64) // size
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+        part, run = np.cumsum(lengths, dtype=np.int64) // size, np.arange(len(batch)) // rows
+        cuts = [0, *(np.flatnonzero(np.diff(part) | np.diff(run)) + 1), len(batch)]
         for a, b in zip(cuts, cuts[1:], strict=False):
             if b > a:
                 yield batch.slice(a, b - a)
