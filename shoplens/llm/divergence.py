@@ -202,7 +202,7 @@ def source_divergence(docs: DataFrame, least: int = 3, top: int = 200) -> DataFr
     ensure_checkpoint_dir(docs.sparkSession)
     read = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     stripe = "lang string, term binary, documents long, sources array<string>, counts array<long>"
-    kept = read.mapInArrow(_stripes, stripe).repartition("lang", "term").sortWithinPartitions("lang", "term") \
+    kept = read.mapInArrow(_stripes, stripe).repartition("lang", "term").sortWithinPartitions("term", "lang") \
         .mapInArrow(_merged(least), stripe).checkpoint()
     groups = read.select("lang", "source").distinct().checkpoint()
     sizes = {r.lang: r[1] for r in kept.groupBy("lang").count().collect()}
