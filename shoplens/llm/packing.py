@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ensure_checkpoint_dir
+from .words import slices
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,6 +39,22 @@ def load_encoder(ranks_file: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(vocabulary_file: str):
+    """The same vocabulary for texts that the faster encoder can't split: runs of about a million spaces."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(vocabulary_file)
+
+
+def token_ids(text: str, ranks_file: str) -> list[int]:
+    """Token ids of a text of any length and kind."""
+    try:
+        return load_encoder(ranks_file).encode(text, allowed_special={END_OF_TEXT})
+    except ValueError:  # the pattern ran out of stack
+        return load_tokenizer(os.path.splitext(ranks_file)[0] + ".json").encode(text, add_special_tokens=False).ids
+
+
 def default_ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -47,16 +64,16 @@ def token_pieces(docs: DataFrame, size: int = 1024, end_id: int = 2, ranks_file:
 
     Returns doc_id, piece, start, length and ids (little-endian unsigned 32-bit). Only documents above
     ``size`` tokens are cut; their first piece takes the remainder, so the others are full. A null or
-    empty text is the end id alone. Repeated rows give repeated pieces.
+    empty text is the end id alone. Repeated rows give repeated pieces. ``ranks_file`` holds the vocabulary's
+    tokens and ranks; the file of the same name ending in .json must lie beside it.
     """
     path = ranks_file or default_ranks_file()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(load_encoder(path).encode, allowed_special={END_OF_TEXT})
-        for batch in batches:
+        for batch in slices(batches):
             out = ([], [], [], [], [])
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encode(text or ""), end_id], dtype="<u4")
+                ids = np.array([*token_ids(text or "", path), end_id], dtype="<u4")
                 starts = [0, *range(len(ids) % size or size, len(ids), size)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
                     for column, value in zip(out, (doc_id, piece, a, b - a, ids[a:b].tobytes()), strict=True):
