@@ -2,10 +2,10 @@
 
 Two words are alike as far as they share three letters in order, gaps allowed and each step of a gap
 weighing less, so "id-iot", "idiiot" and "i d i o t" stay close to the insult they hide. A sentence's
-kernel with a landmark word is the sum over its words. The Nystroem method turns the kernel values with
-all landmarks into coordinates in which the machine is linear. As both steps are sums over words, a word
-has one value, which is computed once per batch and added up per sentence; a document is as toxic as its
-worst sentence.
+kernel with a landmark word is the sum over its different words, and a document's the sum over its
+sentences: one open insult marks a document, weaker signs only if they come back. The Nystroem method turns
+the kernel values with all landmarks into coordinates in which the machine is linear. As both steps are sums
+over words, a word has one value, which is computed once per batch.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ PIECES = 1 << 15  # pieces compared at a time, which bounds the temporary arrays
 SPAN = 7  # letters that three matching ones may spread over
 DECAY = 0.6  # weight of every letter between the first and the last match
 ALIKE = 0.55  # kernel values up to this count as no likeness
+CHANCE = 1.0  # words that chance alone may make landmarks
 SHARED = 0.6  # and so do words that share less than this of their own or the landmark's close letter pairs
 
 # Five bits a letter: a to z, and five groups of other bytes. Everything else is left out of a word.
@@ -232,16 +233,15 @@ class ToxicityModel:
     plain: np.ndarray | None = None
 
     def score(self, column: pa.Array) -> np.ndarray:
-        """Probability-like score of every text from its worst sentence."""
+        """Probability-like score of every text from the signs in its sentences."""
         signs = find_signs(column, self.landmark_words, self.plain)
-        worst = np.zeros(len(column))
+        total = np.zeros(len(column))
         if len(signs.row):
-            _, first = np.unique(signs.sentence, return_index=True)
-            np.maximum.at(worst, signs.row[first], np.add.reduceat((signs.like @ self.weight)[signs.word], first))
-        return 1 / (1 + np.exp(-self.slope * np.clip(worst + self.bias, -50, 50)))
+            np.add.at(total, signs.row, (signs.like @ self.weight)[signs.word])
+        return 1 / (1 + np.exp(-self.slope * np.clip(total + self.bias, -50, 50)))
 
 
-def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float = 10.0, steps: int = 50) -> np.ndarray:
+def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float = 1.0, steps: int = 50) -> np.ndarray:
     """Weights of a linear machine, the bias last, by Newton steps on the squared hinge loss. y is -1 or 1."""
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
@@ -260,16 +260,18 @@ def squared_hinge(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, landmarks: int = 128) -> ToxicityModel:
     """Learn from documents (doc_id, text) and labels (doc_id, label 0 or 1).
 
-    Uses at most ``sample_rows`` labels of each kind, the first by a hash of doc_id; those are broadcast.
-    Landmarks are the words most tied to toxic documents. Sentences of toxic documents teach the machine
-    only if one of their words is like a landmark, as the others carry no sign of it. Without toxic labels
-    every text scores below 0.5.
+    Uses about ``sample_rows`` labels of each kind, chosen by a hash of doc_id, or all where there are no
+    more; those are broadcast. Landmarks are the words that stand in toxic documents more often than chance
+    explains, the surest ``landmarks`` of them. Sentences of toxic documents teach the machine only if one of
+    their words is like a landmark, as the others carry no sign of it. Without toxic labels every text
+    scores below 0.5. Repeated rows count as often as they occur.
     """
-    order = F.xxhash64("doc_id")
-    chosen = None
-    for kind in (0, 1):
-        part = labels.where(F.col("label") == kind).select("doc_id", "label").orderBy(order, "doc_id").limit(sample_rows)
-        chosen = part if chosen is None else chosen.unionByName(part)
+    labels = labels.where("label in (0, 1)").select("doc_id", "label")
+    sizes = {r["label"]: r["n"] for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    part = F.xxhash64("doc_id") / 2.0 ** 64 + 0.5
+    chosen = labels.where(part <= F.when(F.col("label") == 1, sample_rows / sizes.get(1, 1)).otherwise(sample_rows / sizes.get(0, 1)))
+    clean = min(sizes.get(0, 0), sample_rows) or 1
+    toxic = min(sizes.get(1, 0), sample_rows) or 1
     sample = docs.select("doc_id", F.col("text").cast("string")).where("text is not null") \
         .join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label"))
 
@@ -283,18 +285,20 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, landmarks
             back, row = once // len(batch), once % len(batch)
             n = np.bincount(back, minlength=len(first))
             t = np.bincount(back, toxic[row], minlength=len(first)).astype(np.int64)
-            mine = first[t > 0]
-            text = [w.raw[a:b].tobytes().lower().strip(b".,;:!?\"'()*#$%&") for a, b in zip(w.start[mine], w.stop[mine], strict=True)]
-            yield pa.record_batch([pa.array(text, pa.binary()), pa.array(t[t > 0]), pa.array((n - t)[t > 0])],
-                                  names=["word", "toxic", "clean"])
-
-    sizes = {r["label"]: r["n"] for r in chosen.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    toxic, clean = sizes.get(1, 0) or 1, sizes.get(0, 0) or 1
-    share_t, share_c = F.col("toxic") / toxic, (F.col("clean") + 1) / clean
-    found = sample.mapInArrow(evidence, "word binary, toxic long, clean long").where(F.length("word") >= 3) \
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")) \
-        .where((F.col("toxic") >= 3) & (share_t > 5 * share_c)) \
-        .orderBy((F.col("toxic") * F.log(share_t / share_c)).desc(), "word").limit(landmarks).collect()
+            text = [w.raw[a:b].tobytes().lower().strip(b".,;:!?\"'()*#$%&") for a, b in zip(w.start[first], w.stop[first], strict=True)]
+            yield pa.record_batch([pa.array(text, pa.binary()), pa.array(t), pa.array(n - t)], names=["word", "toxic", "clean"])
+
+    counted = sample.mapInArrow(evidence, "word binary, toxic long, clean long").where(F.length("word") >= 3) \
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") + F.col("clean") >= 3)
+    every = counted.agg(F.count("*").alias("words"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
+    usual = min(max((every["toxic"] or 0) / ((every["toxic"] or 0) + (every["clean"] or 0) or 1), 1e-9), 0.999)
+    # Chernoff's bound on the chance of so many toxic documents, for any of all words
+    times, share = F.col("toxic") + F.col("clean"), F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    surprise = times * (share * F.log(share / usual) + rest)
+    found = counted.where(F.col("toxic") > 0).where(share > usual).select("word", surprise.alias("surprise")) \
+        .where(F.col("surprise") > float(np.log(max(every["words"], 1) / CHANCE))) \
+        .orderBy(F.desc("surprise"), "word").limit(landmarks).collect()
     if not found:
         return ToxicityModel(np.zeros((0, LONGEST), np.int64), np.zeros(0), -1.0)
     raw = np.frombuffer(b"".join(bytes(r["word"]) for r in found), np.uint8)
@@ -321,17 +325,17 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, landmarks
     values, vectors = np.linalg.eigh(likeness(marks, marks, marks).astype(float))
     project = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])  # Nystroem coordinates
 
-    def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 0):
             signs = find_signs(batch.column(0), marks, plain)
-            _, first = np.unique(signs.sentence, return_index=True)
+            _, first = np.unique(signs.row, return_index=True)
             sums = np.add.reduceat(signs.like[signs.word], first) if len(first) else np.zeros((0, len(marks)))
             label = batch.column(1).to_numpy(zero_copy_only=False)[signs.row[first]]
             yield pa.record_batch([pa.array(list(np.round(sums.astype(float), 2)), pa.list_(pa.float64())),
                                    pa.array(label.astype(np.int32))], names=["x", "label"])
 
-    # equal sentences are counted, not repeated; a sentence without a sign of toxicity is one more clean row
-    seen = sample.mapInArrow(sentences, "x array<double>, label int").groupBy("x", "label").agg(F.count("*").alias("n")).toArrow()
+    # equal sums are counted, not repeated; a document without a sign of toxicity is one more clean row
+    seen = sample.mapInArrow(documents, "x array<double>, label int").groupBy("x", "label").agg(F.count("*").alias("n")).toArrow()
     x = np.array([*seen.column("x").to_pylist(), [0.0] * len(marks)]) @ project
     y = np.append(np.where(seen.column("label").to_numpy() == 1, 1.0, -1.0), -1.0)
     n = np.append(seen.column("n").to_numpy(), clean).astype(float)
