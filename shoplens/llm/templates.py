@@ -26,7 +26,8 @@ year years yen""".split()
 NUMBER, NAME, UNIT = (np.uint64(n) for n in (0x11, 0x22, 0x33))
 BLOCK = 1 << 20  # benchmark windows that a pass over the documents looks for, 8 MB of hashes
 NEAR = 8  # words by which parts of one copy may have moved against each other
-WINDOW = "id long, at int, hash long, slots array<long>"
+SHORT = 5  # words; a shorter item is too common inside other texts to be a leak there
+WINDOW = "id long, at int, hash long, slots array<long>, words int"
 
 
 def _unit_hashes() -> np.ndarray:
@@ -148,8 +149,9 @@ def template_windows(rows: DataFrame, key: str, size: int, wanted: np.ndarray |
                 yield pa.record_batch(
                     [batch.column(0).take(pa.array(row[keep])), pa.array(number[keep].astype(np.int32)),
                      pa.array(values[keep].view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(keep) + 1, dtype=np.int32) * n), pa.array(slots.ravel()))],
-                    names=["id", "at", "hash", "slots"])
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(keep) + 1, dtype=np.int32) * n), pa.array(slots.ravel())),
+                     pa.array(counts[row[keep]].astype(np.int32))],
+                    names=["id", "at", "hash", "slots", "words"])
 
     return rows.select(F.col(key).cast("long"), F.col("text").cast("string")).where(F.col(key).isNotNull()).mapInArrow(cut, WINDOW)
 
@@ -159,7 +161,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10, min_share:
 
     ``share`` is that part and ``changed`` tells whether any number, name or unit differs. Documents are
     read once per block of benchmark windows, so only a block's hashes are ever sent to the tasks. Null
-    or empty texts match nothing. Repeated rows of either table count once.
+    or empty texts match nothing, and an item of fewer than SHORT words only a document that holds nothing
+    else. Repeated rows of either table count once.
     """
     items = template_windows(benchmark.select("item_id", "text").distinct(), "item_id", size).dropDuplicates(["id", "at"]).checkpoint()
     total = items.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("_windows"))
@@ -173,8 +176,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10, min_share:
             found = hits if found is None else found.unionByName(hits)
     if found is None:
         found = template_windows(docs.limit(0), "doc_id", size)
-    pairs = found.select(F.col("id").alias("doc_id"), F.col("at").alias("_at"), "hash", F.col("slots").alias("_theirs")) \
-        .join(items.select(F.col("id").alias("item_id"), "at", "hash", "slots"), "hash")
+    pairs = found.select(F.col("id").alias("doc_id"), F.col("at").alias("_at"), "hash", F.col("slots").alias("_theirs"), F.col("words").alias("_words")) \
+        .join(items.select(F.col("id").alias("item_id"), "at", "hash", "slots", "words"), "hash") \
+        .where((F.col("words") >= SHORT) | (F.col("words") == F.col("_words")))
     # a copy keeps its distance to the item's words, or nearly so where words were added or removed; every two
     # distances up to NEAR apart share one of the overlapping ranges
     shift = F.col("_at") - F.col("at")

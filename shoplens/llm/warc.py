@@ -316,7 +316,8 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
         .withColumn("payload_digest", F.sha1("payload"))
     first = rows.groupBy("payload_digest").agg(F.min("page_id").alias("_first"))
     rows = rows.join(first, "payload_digest").withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-    again = (F.col("page_id") > F.col("_first")) & (F.col("payload_bytes") >= min_revisit_bytes)
+    later = F.coalesce(F.col("page_id") > F.col("_first"), F.lit(False))  # a page without page_id responds
+    again = later & (F.col("payload_bytes") >= min_revisit_bytes)
 
     def record(page):
         return F.concat(F.lit("<urn:page:"), page, F.lit(">"))
