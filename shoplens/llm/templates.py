@@ -97,7 +97,7 @@ def template_windows(rows: DataFrame, key: str, size: int, wanted: np.ndarray |
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.uint64(0x9E3779B97F4A7C15)
-        for batch in slices(batches):
+        for batch in slices(batches, size=2 << 20):
             w = words(batch.column(1))
             token, slot = template(w)
             counts = np.diff(w.first)

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
-_BLOCK = 1 << 22  # bytes hashed at a time, which bounds the temporary arrays
+_BLOCK = 1 << 20  # bytes hashed at a time, which bounds the temporary arrays
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
