@@ -23,7 +23,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
 
 
 def point_in_polygon(lon: Column, lat: Column, ring: Column) -> Column:
-    """Ray-crossing test of a point against a closed ring ARRAY<STRUCT<lon, lat>>.
+    """Whether a ring ARRAY<STRUCT<lon, lat>>, its border included, holds a point.
 
     Counts edges crossed by a ray running east from the point; odd means inside.
     Runs as a SQL higher-order function, so it stays in the JVM.
@@ -38,4 +38,10 @@ def point_in_polygon(lon: Column, lat: Column, ring: Column) -> Column:
         x_cross = ax + (lat - ay) * (bx - ax) / (by - ay)
         return acc + F.when(straddles & (lon < x_cross), 1).otherwise(0)
 
-    return F.aggregate(edges, F.lit(0), crosses) % 2 == 1
+    def touches(e):
+        ax, ay = e["a"]["lon"], e["a"]["lat"]
+        bx, by = e["b"]["lon"], e["b"]["lat"]
+        return (((bx - ax) * (lat - ay) == (by - ay) * (lon - ax)) & lon.between(F.least(ax, bx), F.greatest(ax, bx))
+                & lat.between(F.least(ay, by), F.greatest(ay, by)))
+
+    return (F.aggregate(edges, F.lit(0), crosses) % 2 == 1) | F.exists(edges, touches)

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import point_in_polygon
 
 
-def geocode(df: DataFrame, postal: str, places: DataFrame, place_key: str = "zipcode",
-            lat: str = "home_lat", lon: str = "home_lon", fallback: DataFrame | None = None) -> DataFrame:
-    """Left-join coordinates of each postal code from a caller-supplied places table.
+def geocode(df: DataFrame, places: DataFrame, key: Sequence[str] = ("zipcode", "state")) -> DataFrame:
+    """Add home_lat and home_lon from ``places`` (``key`` columns, Lat, Long), null where it has no row.
 
-    ``fallback`` (same columns) fills codes the main table lacks.
+    Repeated places count once. ``df`` may have its own Lat and Long.
     """
-    p = places.select(F.col(place_key).alias(postal), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"))
-    out = df.join(p, postal, "left")
-    if fallback is not None:
-        fb = fallback.select(F.col(place_key).alias(postal), F.col(lat).alias("_flat"), F.col(lon).alias("_flon"))
-        out = out.join(fb, postal, "left") \
-            .withColumn("_lat", F.coalesce("_lat", "_flat")).withColumn("_lon", F.coalesce("_lon", "_flon")) \
-            .drop("_flat", "_flon")
-    return out.withColumnRenamed("_lat", lat).withColumnRenamed("_lon", lon)
+    p = places.dropDuplicates(list(key)).select(*key, F.col("Lat").alias("home_lat"), F.col("Long").alias("home_lon"))
+    return df.join(p, list(key), "left")
 
 
 def assign_zone(df: DataFrame, lon: str, lat: str, zones: DataFrame, cell_deg: float = 1.0,
@@ -30,10 +25,12 @@ def assign_zone(df: DataFrame, lon: str, lat: str, zones: DataFrame, cell_deg: f
 
     Each distinct point is tested once: points and polygon bounding boxes are
     keyed by grid cell and equi-joined, the ray-crossing test runs as a
-    residual, and the smallest zone name wins where polygons overlap. Rows
-    with null coordinates or outside every polygon get a null zone.
+    residual, and the smallest zone name wins where polygons overlap or meet.
+    Rows with null coordinates or outside every polygon get a null zone, and a
+    ring with a null corner or coordinate holds nothing.
     """
     cell = F.lit(cell_deg)
+    zones = zones.where(F.forall(ring_col, lambda p: p["lon"].isNotNull() & p["lat"].isNotNull()))
     z = zones.select(zone_col, ring_col,
                      F.array_min(F.transform(ring_col, lambda p: p["lon"])).alias("_x0"),
                      F.array_max(F.transform(ring_col, lambda p: p["lon"])).alias("_x1"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.files import write_table
 
@@ -37,12 +38,36 @@ def clean_and_quarantine(spark: SparkSession, df: DataFrame, rules: Sequence[tup
     valid = tagged.where(F.col("reason").isNull())
     if dedupe:
         valid = valid.dropDuplicates(list(key))
-    invalid = tagged.where(F.col("reason").isNotNull())
-    both = valid.withColumn("status", F.lit("clean")).unionByName(invalid.withColumn("status", F.lit("quarantine")))
-    write_table(both, out_dir, partition_by=["status"])
-    return spark.read.parquet(out_dir).where(F.col("status") == "clean").select(*df.columns)
+    return write_tagged(spark, valid.unionByName(tagged.where(F.col("reason").isNotNull())), out_dir).select(*df.columns)
+
+
+def write_tagged(spark: SparkSession, tagged: DataFrame, out_dir: str) -> DataFrame:
+    """Write rows with a ``reason`` as the table's quarantine and the others as its clean part; return the clean part."""
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    write_table(tagged.withColumn("status", status), out_dir, partition_by=["status"])
+    return spark.read.parquet(out_dir).where(F.col("status") == "clean").drop("status", "reason")
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined rows of a clean-table write, with their reason."""
     return spark.read.parquet(out_dir).where(F.col("status") == "quarantine").drop("status")
+
+
+_PYTHON = {T.StringType: str, T.DoubleType: (int, float), T.LongType: int, T.IntegerType: int, T.BooleanType: bool}
+
+
+def replace_values(df: DataFrame, key: str, column: str, values: Mapping, only_missing: bool = False) -> DataFrame:
+    """Set ``column`` to ``values[key]`` in the rows whose ``key`` is listed; with ``only_missing``, only where it is null.
+
+    For known exceptions to a source table. Values must have the column's type and not be null.
+    """
+    kind = df.schema[column].dataType
+    wrong = [v for v in values.values() if not isinstance(v, _PYTHON.get(type(kind), ())) or
+             isinstance(v, bool) != isinstance(kind, T.BooleanType)]
+    if wrong:
+        raise TypeError(f"{column} is {kind.simpleString()}: it can't hold {wrong[0]!r}")
+    if not values:
+        return df
+    listed = F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
+    new = F.try_element_at(listed, F.col(key)).cast(kind)
+    return df.withColumn(column, F.coalesce(column, new) if only_missing else F.coalesce(new, column))

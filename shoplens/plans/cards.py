@@ -16,9 +16,9 @@ from ..functions import bands
 from ..functions.calendar import localize
 from ..functions.geo import haversine_km
 from ..operators import distributions, geo, quality, sampling
-from ..sources.files import materialize
+from ..sources.files import materialize, write_table
 from ..sources.tables import read_table, read_unique
-from .common import output_path
+from .common import derived_path, output_path
 
 MONEY = "decimal(18,2)"
 
@@ -69,7 +69,7 @@ def card_txn_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     def build() -> DataFrame:
         return enrich_txns(unique_txns(spark, base_dir), read_table(spark, base_dir, "cardholders"))
 
-    return materialize(spark, output_path(spark, base_dir, "derived", "card_txn_enrichment"), build)
+    return materialize(spark, derived_path(spark, base_dir, "card_txn_enrichment", ["card_txns", "cardholders"]), build)
 
 
 def card_spend_anomalies(spark: SparkSession, base_dir: str, threshold: float = 3.5) -> DataFrame:
@@ -171,24 +171,43 @@ def card_txn_sample(spark: SparkSession, base_dir: str, fraction: float = 0.05,
     return frac.unionByName(exact).select("sample", "txn_id", "credit_card", "transaction_dollar_amount")
 
 
-def distance_from_home(enriched: DataFrame, places: DataFrame) -> DataFrame:
-    """Great-circle km from each transaction to its cardholder's home zip code, with bands.
+# Zip codes that the table of places lacks or whose zone its areas don't tell
+MISSING_PLACES = {"home_lat": {"60290": 41.881}, "home_lon": {"60290": -87.6247}}
+KNOWN_ZONES = {"94101": "America/Los_Angeles", "96801": "Pacific/Honolulu"}
 
-    ``places`` maps zipcode to home_lat and home_lon.
-    """
-    g = geo.geocode(enriched, "zipcode", places)
-    km = haversine_km(F.col("Lat"), F.col("Long"), F.col("home_lat"), F.col("home_lon"))
-    cuts, labels = bands.DISTANCE_KM
-    return g.select("txn_id", "credit_card", "zipcode", km.alias("distance_km"),
-                    bands.bucketize(km, cuts, labels).alias("distance_band"))
+
+def zone_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outlines of the time zones: zone and ring (lon, lat)."""
+    corner = F.transform("ring", lambda p: F.struct(p["Long"].alias("lon"), p["Lat"].alias("lat")))
+    return read_table(spark, base_dir, "zone_areas").select("zone", corner.alias("ring"))
+
+
+def card_homes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each card with its holder's zip code, the place of that zip code and its time zone; null where unknown."""
+    homes = read_table(spark, base_dir, "cardholders").select("credit_card", "zipcode", "state").dropDuplicates(["credit_card"])
+    homes = geo.geocode(homes, read_table(spark, base_dir, "zip_places"))
+    for column, values in MISSING_PLACES.items():
+        homes = quality.replace_values(homes, "zipcode", column, values, only_missing=True)
+    homes = geo.assign_zone(homes, "home_lon", "home_lat", zone_rings(spark, base_dir))
+    return quality.replace_values(homes, "zipcode", "zone", KNOWN_ZONES)
+
+
+def _km_from_home() -> F.Column:
+    return haversine_km(F.col("Lat"), F.col("Long"), F.col("home_lat"), F.col("home_lon"))
 
 
-def local_time(txns: DataFrame, zones: DataFrame, cell_deg: float = 1.0) -> DataFrame:
-    """Each transaction's zone (from its coordinates) and local wall-clock time."""
-    z = geo.assign_zone(txns.select("txn_id", "date", "Long", "Lat"), "Long", "Lat", zones, cell_deg)
-    lt = localize(F.col("date"), F.col("zone"))
-    return z.select("txn_id", "date", "zone", F.when(F.col("zone").isNotNull(), lt).alias("local_time"),
-                    F.hour(F.when(F.col("zone").isNotNull(), lt)).alias("local_hour"))
+def txn_distance_from_home(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Great-circle km from each transaction to its cardholder's home zip code, with bands."""
+    km, (cuts, labels) = _km_from_home(), bands.DISTANCE_KM
+    return unique_txns(spark, base_dir).join(card_homes(spark, base_dir), "credit_card", "left").select(
+        "txn_id", "credit_card", "zipcode", km.alias("distance_km"), bands.bucketize(km, cuts, labels).alias("distance_band"))
+
+
+def txn_local_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The time zone that each transaction took place in, and its wall-clock time there."""
+    placed = geo.assign_zone(unique_txns(spark, base_dir).select("txn_id", "date", "Long", "Lat"), "Long", "Lat", zone_rings(spark, base_dir))
+    local = localize("date", "zone")
+    return placed.select("txn_id", "date", "zone", local.alias("local_time"), F.hour(local).alias("local_hour"))
 
 
 def spend_density_by_hour(spark: SparkSession, base_dir: str, points: int = 64, fine_bins: int = 1024) -> DataFrame:
@@ -225,6 +244,25 @@ def txn_kmeans_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: in
     return m.transform(x).select("txn_id", F.col("prediction").cast("int").alias("cluster"))
 
 
+def clustered_card_txns(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """The k-means clusters' transactions with their distance from home and the hour at home, to interpret them.
+
+    Written as a table, next to tables of joint counts per cluster: distance and amount, local hour and
+    amount, distance and local hour.
+    """
+    local = localize("date", "zone")
+    rows = unique_txns(spark, base_dir).join(txn_kmeans_clusters(spark, base_dir, k), "txn_id") \
+        .join(card_homes(spark, base_dir), "credit_card", "left").select(
+            "txn_id", "credit_card", "transaction_dollar_amount", "cluster", _km_from_home().alias("distance_km"), "zone",
+            local.alias("local_time"), F.hour(local).alias("local_hour"))
+    out = output_path(spark, base_dir, "clustered_card_txns")
+    write_table(rows, f"{out}/txns")
+    rows = spark.read.parquet(f"{out}/txns")
+    for x, y in (("distance_km", "transaction_dollar_amount"), ("local_hour", "transaction_dollar_amount"), ("distance_km", "local_hour")):
+        write_table(distributions.joint_counts(rows, x, y, by=["cluster"]), f"{out}/{x}-{y}")
+    return rows
+
+
 def kmeans_silhouette_sweep(spark: SparkSession, base_dir: str, ks=range(2, 8), seed: int = 1234,
                             sample_rows: int = 20000) -> DataFrame:
     """Within-cluster sum of squares and mean Euclidean silhouette of k-means for each k.

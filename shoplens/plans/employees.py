@@ -9,7 +9,7 @@ from ..functions import bands
 from ..operators import distributions, joins, quality, segments
 from ..sources.files import materialize
 from ..sources.tables import read_table, read_unique
-from .common import output_path
+from .common import derived_path, output_path
 
 CUTOFF = "2015-12-13"  # last day covered by the staff records
 FIRST_DAY = "2011-01-24"  # first join date in the records
@@ -73,7 +73,7 @@ def employee_headcount(spark: SparkSession, base_dir: str, first_day: str = FIRS
         df = employee_rows(spark, base_dir)
         return joins.active_count(df, "join_date", "quit_date", ["company_id"], first_day, last_day)
 
-    return materialize(spark, output_path(spark, base_dir, "derived", "employee_headcount"), build)
+    return materialize(spark, derived_path(spark, base_dir, "employee_headcount", ["employees"]), build)
 
 
 def employee_quit_rates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,9 +19,7 @@ def read_csv(spark: SparkSession, path: str, types: dict[str, T.DataType] | None
     """
     if not types:
         return spark.read.csv(path, header=True, inferSchema=True)
-    header = spark.read.text(path).limit(1).collect()
-    names = header[0][0].split(",") if header else list(types)
-    names = [n.strip().strip('"') for n in names]
+    names = [n.strip() for n in spark.read.csv(path, header=True).columns] or list(types)
     schema = T.StructType([T.StructField(n, types.get(n, T.StringType()), True) for n in names])
     return spark.read.csv(path, header=True, schema=schema, enforceSchema=True)
 
