@@ -215,15 +215,13 @@ def text_groups(texts: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
                 F.col("_hub.usable").alias("ua"), F.col("digest").alias("b"), F.col("n").alias("nb"),
                 F.col("label").alias("lb"), F.col("usable").alias("ub")).where("la <> lb")
         else:  # all pairs that share a key and are not yet in one group
-            left = placed.join(several.select("key", "_a", "_b"), "key").join(texts.select("digest", "keys"), "digest")
+            left = placed.join(several.select("key", "_a", "_b"), "key")
             # the group with the smallest label is often nearly the whole list: it is not compared with itself
             a, b = (left.where(other).select("key", F.col("digest").alias(s), F.col("n").alias(f"n{s}"), F.col("label").alias(f"l{s}"),
-                                F.col("usable").alias(f"u{s}"), F.col("left").alias(f"r{s}"), F.col("keys").alias(f"k{s}"))
+                                             F.col("usable").alias(f"u{s}"), F.col("left").alias(f"r{s}"))
                     for s, other in (("a", "label < _b"), ("b", "label > _a")))
-            # a pair counts at the first key that both have, which all texts list in the same order
             pairs = a.join(b, "key").where("la < lb").where(
-                F.least("ra", "rb") >= 3 * _needed(percent) - F.col("ua") - F.col("ub") - 1).where(
-                F.least("ua", "ub") >= _needed(percent)).where(F.array_intersect("ka", "kb")[0] == F.col("key"))
+                F.least("ra", "rb") >= 3 * _needed(percent) - F.col("ua") - F.col("ub") - 1)
         pairs = pairs.where(F.least("ua", "ub") >= _needed(percent)).select("a", "b").distinct()
         found.append(_verified(pairs, texts, percent).checkpoint())
         if turn < rounds:  # equal labels need not name whole groups yet: they only save comparisons
