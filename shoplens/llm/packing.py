@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,8 +129,10 @@ def pack(pieces: DataFrame, key: Sequence[str], size: int = 1024, group_rows: in
 
 def _pack_group(key: list[str], size: int) -> Callable[[tuple, pa.Table], pa.Table]:
     def run(group: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), *[(k, "ascending") for k in key]]).drop_columns(["_group"])
-        sequence, offset = sum_of_squares(rows.column("length").to_numpy(), size)
+        by = [("length", "descending"), *[(k, "ascending") for k in key]]
+        order = pc.sort_indices(rows, sort_keys=by).to_numpy()  # the rows, token ids included, stay where they are
+        sequence, offset = np.empty(len(rows), np.int64), np.empty(len(rows), np.int64)
+        sequence[order], offset[order] = sum_of_squares(rows.column("length").to_numpy()[order], size)
         first = group[0].as_py() << 32  # numbers of different groups never meet
-        return rows.append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
+        return rows.drop_columns(["_group"]).append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
     return run
