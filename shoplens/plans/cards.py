@@ -225,7 +225,7 @@ DBSCAN_MIN_POINTS = 20
 
 def located_txns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unique transactions with coordinates."""
-    return unique_txns(spark, base_dir).where(F.col("Long").isNotNull() & F.col("Lat").isNotNull())
+    return read_unique(spark, base_dir, "card_txns", F.col("Long").isNotNull() & F.col("Lat").isNotNull())
 
 
 def kmeans_input(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,8 +18,7 @@ MAX_SENIORITY = 40  # seniority of this many years or more is a recording error
 
 def employee_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per employee, quit-before-join records left out."""
-    df = read_unique(spark, base_dir, "employees")
-    return df.where(F.col("quit_date").isNull() | (F.col("quit_date") >= F.col("join_date")))
+    return read_unique(spark, base_dir, "employees", F.col("quit_date").isNull() | (F.col("quit_date") >= F.col("join_date")))
 
 
 def employees_clean(spark: SparkSession, base_dir: str) -> DataFrame:

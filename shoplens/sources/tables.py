@@ -7,7 +7,7 @@ file format, and lets Spark skip schema inference on large folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _L, _I, _D, _S = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
@@ -93,9 +93,14 @@ def distinct_on_key(df: DataFrame, key: list[str]) -> DataFrame:
     return keyed.unionByName(unkeyed)
 
 
-def read_unique(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a table with repeated natural-key rows reduced to one."""
+def read_unique(spark: SparkSession, base_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """Read a table with repeated natural-key rows reduced to one.
+
+    As repeats are copies, the rows ``where`` holds can be chosen first: the condition then reaches the scan.
+    """
     df = read_table(spark, base_dir, name)
+    if where is not None:
+        df = df.where(where)
     key = KEYS.get(name)
     if not key:
         return df

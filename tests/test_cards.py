@@ -76,3 +76,10 @@ def test_point_in_polygon_zone(spark):
     pts = spark.createDataFrame([(1, 1.0, 1.0), (2, 3.0, 1.0), (3, None, None)], "id long, lon double, lat double")
     out = {r["id"]: r["zone"] for r in assign_zone(pts, "lon", "lat", zones).collect()}
     assert out == {1: "Z", 2: None, 3: None}
+
+
+def test_filters_reach_the_scan(spark, sf0001):
+    from shoplens.plans import cards, visitors
+    for rows, condition in ((visitors.visitor_rows(spark, sf0001), "LessThan(age,85)"), (cards.located_txns(spark, sf0001), "IsNotNull(Long)")):
+        pushed = [line for line in rows._jdf.queryExecution().toString().splitlines() if "PushedFilters" in line]
+        assert pushed and all(condition in line for line in pushed)
