@@ -11,8 +11,9 @@ for the threshold is done. The rest sort their shingles rarest first and index o
 
 Texts with a common key are candidates, and their whole sets decide. In long lists each text is first
 compared with a few hubs. Only pairs that are still in different groups are compared one by one, and of
-those only pairs with enough frequent shingles, at a key that leaves enough others to share. So a group of
-thousands of copies never becomes all its pairs, and no link between groups is missed.
+those only pairs with enough frequent shingles, at a key that leaves enough others to share. Nor are texts
+paired if a few parity bits prove that too many shingles differ. So a group of thousands of copies never
+becomes all its pairs, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from .words import mix, shingles, slices, words
 RARE = 8  # texts that a shingle may have to be a key by itself
 HUBS = 8  # orders in which the texts of a long list choose a hub
 BUCKET = 2_000_000  # shingles that one task indexes
+PARITY = 256  # bits that tell which of as many parts of a text's shingles are odd in number
 LOW = np.uint64((1 << 48) - 1)
 
 
@@ -142,8 +144,17 @@ def prefix_keys(token: np.ndarray, df: np.ndarray, n: int, percent: int) -> tupl
     return keys, len(token) - rare
 
 
+def parity(token: np.ndarray) -> np.ndarray:
+    """One bit per part of the shingles, set if their number is odd, in 64-bit integers.
+
+    Every bit in which two texts differ stands for a shingle that only one of them has.
+    """
+    return np.packbits(np.bincount((token % np.uint64(PARITY)).astype(np.int64), minlength=PARITY) & 1).view(np.int64)
+
+
 def candidate_texts(shared: DataFrame, percent: int) -> DataFrame:
-    """digest, n, frequent shingles, sorted shared ones (packed) and keys of the texts that can have a partner."""
+    """The texts that can have a partner: digest, n, number of frequent and of shared shingles, the shared ones
+    in order (packed), their parity bits and the text's keys."""
     def run(table: pa.Table) -> pa.Table:
         digest, n = _column(table, "digests", np.int64), _column(table, "sizes", np.int32)
         token, df = _column(table, "tokens", np.uint64), _column(table, "texts", np.int32)
@@ -154,12 +165,13 @@ def candidate_texts(shared: DataFrame, percent: int) -> DataFrame:
         for a, b in zip(first, np.append(first[1:], len(digest)), strict=True):
             if 100 * (b - a) >= percent * int(n[a]):
                 keys, frequent = prefix_keys(token[a:b], df[a:b], int(n[a]), percent)
-                out.append((int(digest[a]), int(n[a]), frequent, token[a:b].tobytes(), keys.view(np.int64)))
+                out.append((int(digest[a]), int(n[a]), frequent, b - a, token[a:b].tobytes(), parity(token[a:b]), keys.view(np.int64)))
         return pa.table([pa.array(c, k) for c, k in zip(
-            list(zip(*out, strict=True)) or [()] * 5, (*[pa.int64()] * 3, pa.binary(), pa.list_(pa.int64())), strict=True)],
-            names=["digest", "n", "frequent", "tokens", "keys"])
+            list(zip(*out, strict=True)) or [()] * 7, (*[pa.int64()] * 4, pa.binary(), *[pa.list_(pa.int64())] * 2), strict=True)],
+            names=["digest", "n", "frequent", "shared", "tokens", "parity", "keys"])
 
-    return shared.groupBy("home").applyInArrow(run, "digest long, n long, frequent long, tokens binary, keys array<long>")
+    return shared.groupBy("home").applyInArrow(
+        run, "digest long, n long, frequent long, shared long, tokens binary, parity array<long>, keys array<long>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -181,6 +193,11 @@ def _needed(percent: int) -> Column:
     return F.ceil((percent * (F.col("na") + F.col("nb"))) / F.lit(100 + percent) - 1e-9)
 
 
+def _most_common() -> Column:
+    """Twice the shingles that texts can have in common, by their numbers of shared ones (sa, sb) and parity bits (pa, pb)."""
+    return F.col("sa") + F.col("sb") - sum(F.bit_count(F.col("pa")[i].bitwiseXOR(F.col("pb")[i])) for i in range(PARITY // 64))
+
+
 def _keys(texts: DataFrame) -> DataFrame:
     """One row per text and key. Texts that meet first at this key share at most ``usable`` shingles and at
     most ``left`` keys of its kind."""
@@ -215,13 +232,15 @@ def text_groups(texts: DataFrame, percent: int, rounds: int = 3) -> DataFrame:
                 F.col("_hub.usable").alias("ua"), F.col("digest").alias("b"), F.col("n").alias("nb"),
                 F.col("label").alias("lb"), F.col("usable").alias("ub")).where("la <> lb")
         else:  # all pairs that share a key and are not yet in one group
-            left = placed.join(several.select("key", "_a", "_b"), "key")
+            left = placed.join(several.select("key", "_a", "_b"), "key").join(texts.select("digest", "shared", "parity"), "digest")
             # the group with the smallest label is often nearly the whole list: it is not compared with itself
             a, b = (left.where(other).select("key", F.col("digest").alias(s), F.col("n").alias(f"n{s}"), F.col("label").alias(f"l{s}"),
-                                             F.col("usable").alias(f"u{s}"), F.col("left").alias(f"r{s}"))
+                                             F.col("usable").alias(f"u{s}"), F.col("left").alias(f"r{s}"),
+                                             F.col("shared").alias(f"s{s}"), F.col("parity").alias(f"p{s}"))
                     for s, other in (("a", "label < _b"), ("b", "label > _a")))
             pairs = a.join(b, "key").where("la < lb").where(
-                F.least("ra", "rb") >= 3 * _needed(percent) - F.col("ua") - F.col("ub") - 1)
+                F.least("ra", "rb") >= 3 * _needed(percent) - F.col("ua") - F.col("ub") - 1).where(
+                _most_common() >= 2 * _needed(percent))
         pairs = pairs.where(F.least("ua", "ub") >= _needed(percent)).select("a", "b").distinct()
         found.append(_verified(pairs, texts, percent).checkpoint())
         if turn < rounds:  # equal labels need not name whole groups yet: they only save comparisons

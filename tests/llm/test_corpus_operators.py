@@ -58,6 +58,33 @@ def test_near_copies_equal_brute_force(spark):
     assert got == {i: (len(sets[i]), find(i)) for i in range(len(texts))}
 
 
+def test_parity_bits_never_hide_a_common_shingle():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 700):
+        a, b = (np.unique(rng.integers(0, 2 * size, size).astype(np.uint64) * np.uint64(0x9E3779B97F4B)) for _ in range(2))
+        differ = int(np.bitwise_count((near_copies.parity(a) ^ near_copies.parity(b)).view(np.uint64)).sum())
+        assert len(a) + len(b) - differ >= 2 * len(np.intersect1d(a, b))
+
+
+def test_a_large_group_among_near_misses_equals_brute_force(spark):
+    rng, base = random.Random(8), prose(77, 120).split()
+    texts = []
+    for i in range(150):  # every text has 1 to 6 words of its own, so many pairs lie just beside the threshold
+        own = base[:]
+        for at in rng.sample(range(120), 1 + i % 6):
+            own[at] = f"own{i}at{at}"
+        texts.append(" ".join(own))
+    sets = word_sets(texts)
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.component_id for r in near_copies.near_copies(frame(spark, texts)).collect()}
+    assert 1 < len(set(group)) < len(texts)
+    assert got == dict(enumerate(group))
+
+
 def test_packing_is_gapless_and_keeps_ids(spark):
     from tokenizers import Tokenizer
     texts = [None, "", "a short one", prose(5, 900), "naïve café\n\n  x", "one  <|endoftext|> two<|endoftext|>"] + [prose(s, s * 7) for s in range(20)]
