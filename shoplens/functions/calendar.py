@@ -31,6 +31,12 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(86400e6)
 
 
+def elapsed_hours(start: Column | str, end: Column | str) -> Column:
+    """Fractional hours between two zone-less times, whatever the session's time zone and its summer time."""
+    seconds = (_c(end) - _c(start)).cast("interval second").cast("decimal(18,6)")
+    return seconds.cast("double") / 3600
+
+
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Whole calendar days from date ``start`` to date ``end``."""
     return F.datediff(_c(end), _c(start))

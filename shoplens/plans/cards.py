@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import bands
-from ..functions.calendar import localize
+from ..functions.calendar import elapsed_hours, localize
 from ..functions.geo import haversine_km
 from ..operators import distributions, geo, quality, sampling
 from ..sources.files import materialize, write_table
@@ -92,6 +92,34 @@ def card_spend_anomalies(spark: SparkSession, base_dir: str, threshold: float =
         .select("txn_id", "credit_card", "date", "hour", "transaction_dollar_amount", "typical_amount", "robust_z")
 
 
+def impossible_travel(txns: DataFrame, least_km: float = 100.0, top_kmh: float = 900.0) -> DataFrame:
+    """Transactions that are too far from their card's previous one for the time between.
+
+    ``txns`` has one row per txn_id; those without a place on Earth are left out. Days are ordered by themselves
+    and take over the last transaction of the card's day before, so a busy card is spread over many tasks.
+    """
+    here = F.struct("date", "txn_id", "Lat", "Long")
+    placed = txns.where(F.col("Lat").between(-90, 90) & F.col("Long").between(-180, 180)) \
+        .select("txn_id", "credit_card", "date", "Lat", "Long", F.to_date("date").alias("_day"))
+    day = Window.partitionBy("credit_card", "_day").orderBy("date", "txn_id")
+    earlier = placed.groupBy("credit_card", "_day").agg(F.max(here).alias("_last")).select(
+        "credit_card", "_day", F.lag("_last").over(Window.partitionBy("credit_card").orderBy("_day")).alias("_earlier"))
+    before = F.coalesce(F.lag(here).over(day), "_earlier")
+    pairs = placed.join(earlier, ["credit_card", "_day"]).withColumn("_before", before).where("_before is not null")
+    apart = pairs.select(
+        "txn_id", "credit_card", "date", F.col("_before.txn_id").alias("previous_txn_id"),
+        haversine_km(F.col("_before.Lat"), F.col("_before.Long"), F.col("Lat"), F.col("Long")).alias("distance_km"),
+        elapsed_hours("_before.date", "date").alias("hours"))
+    speed = F.when(F.col("hours") > 0, F.col("distance_km") / F.col("hours"))
+    return apart.withColumn("speed_kmh", speed) \
+        .where((F.col("distance_km") > least_km) & (F.col("speed_kmh").isNull() | (F.col("speed_kmh") > top_kmh)))
+
+
+def card_impossible_travel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions over 100 km from the card's previous one that only more than 900 km/h could reach."""
+    return impossible_travel(unique_txns(spark, base_dir))
+
+
 def _holders_limits(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "cardholders").select("credit_card", "credit_card_limit")
 
@@ -413,3 +441,16 @@ s AS (SELECT *, median(abs(transaction_dollar_amount - typical_amount)) OVER (PA
 SELECT * EXCLUDE (spread), 0.6745::DOUBLE * (transaction_dollar_amount - typical_amount) / spread AS robust_z
 FROM s WHERE spread > 0 AND 0.6745::DOUBLE * (transaction_dollar_amount - typical_amount) / spread > 3.5
 """
+
+CARD_IMPOSSIBLE_TRAVEL_SQL = """
+WITH t AS (SELECT DISTINCT txn_id, credit_card, date, Lat, Long FROM card_txns
+           WHERE Lat BETWEEN -90 AND 90 AND Long BETWEEN -180 AND 180),
+p AS (SELECT *, lag(txn_id) OVER w AS previous_txn_id, lag(date) OVER w AS date0, lag(Lat) OVER w AS lat0, lag(Long) OVER w AS long0
+      FROM t WINDOW w AS (PARTITION BY credit_card ORDER BY date, txn_id)),
+d AS (SELECT txn_id, credit_card, date, previous_txn_id, (epoch_us(date) - epoch_us(date0)) / 3.6e9::DOUBLE AS hours,
+             2 * 6371.0::DOUBLE * asin(least(1, sqrt(sin(radians(Lat - lat0) / 2) ^ 2
+                 + cos(radians(lat0)) * cos(radians(Lat)) * sin(radians(Long - long0) / 2) ^ 2))) AS distance_km
+      FROM p WHERE previous_txn_id IS NOT NULL)
+SELECT *, CASE WHEN hours > 0 THEN distance_km / hours END AS speed_kmh
+FROM d WHERE distance_km > 100 AND (hours = 0 OR distance_km / hours > 900)
+"""

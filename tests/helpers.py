@@ -8,7 +8,7 @@ import os
 import duckdb
 
 SOURCE_TABLES = ["cardholders", "card_txns", "ad_stats", "visitors", "employees", "ab_visits", "purchases",
-                 "ip_ranges", "grocery_catalog", "baskets", "emails_sent", "email_events"]
+                 "logins", "ip_ranges", "grocery_catalog", "baskets", "emails_sent", "email_events"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

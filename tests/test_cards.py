@@ -83,3 +83,17 @@ def test_filters_reach_the_scan(spark, sf0001):
     for rows, condition in ((visitors.visitor_rows(spark, sf0001), "LessThan(age,85)"), (cards.located_txns(spark, sf0001), "IsNotNull(Long)")):
         pushed = [line for line in rows._jdf.queryExecution().toString().splitlines() if "PushedFilters" in line]
         assert pushed and all(condition in line for line in pushed)
+
+
+def test_impossible_travel_across_days_and_at_the_same_moment(spark):
+    from shoplens.plans import cards
+    rows = [(1, 7, "2015-07-01 10:00:00", 10.0, 50.0), (2, 7, "2015-07-01 10:00:00", 10.0, 52.0),  # same moment, 222 km apart
+            (3, 7, "2015-07-01 11:00:00", None, 10.0), (4, 7, "2015-07-01 12:00:00", 999.0, 10.0),  # nowhere
+            (5, 7, "2015-07-04 00:00:00", 10.0, 52.5), (6, 7, "2015-07-04 23:59:00", 10.0, 52.5),
+            (7, 7, "2015-07-06 00:00:00", 100.0, 0.0),  # far, but a day later
+            (8, 8, "2015-07-01 23:59:00", 0.0, 0.0), (9, 8, "2015-07-02 00:29:00", 5.0, 0.0)]  # 556 km in half an hour
+    txns = spark.createDataFrame(rows, "txn_id long, credit_card long, date string, Long double, Lat double") \
+        .withColumn("date", F.col("date").cast("timestamp_ntz"))
+    got = {r.txn_id: (r.previous_txn_id, round(r.distance_km), r.hours, r.speed_kmh and round(r.speed_kmh))
+           for r in cards.impossible_travel(txns).collect()}
+    assert got == {2: (1, 222, 0.0, None), 9: (8, 556, 0.5, 1112)}
