@@ -62,3 +62,9 @@ def test_deciding_column_ranks_first_for_quits(spark, tmp_path):
     got = {r.feature: (r.importance, r.rank) for r in employees.employee_quit_importance(spark, str(tmp_path)).collect()}
     assert got["company_id"][1] == 1 and set(got) == {"company_id", "dept", "seniority", "salary"}
     assert sum(v for v, _ in got.values()) == pytest.approx(1)
+
+
+def test_recommendations_break_ties_by_item_and_leave_out_what_a_user_has(spark):
+    has = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3), (3, 1), (4, 9)], "user_id long, item_id int")
+    got = {(r.user_id, r.position): (r.item_id, r.score) for r in baskets.recommend(has, "user_id", "item_id").collect()}
+    assert got == {(3, 1): (2, pytest.approx(2 / 6 ** 0.5)), (3, 2): (3, pytest.approx(2 / 6 ** 0.5))}
