@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -278,6 +279,20 @@ def test_dbscan_sweep_matches_brute_force(spark):
     assert lab == _brute_dbscan(pts, 0.05, 3)[0]
 
 
+def test_dbscan_compares_few_points_of_crowded_cells(monkeypatch):
+    rnd = np.random.default_rng(3)
+    n = 20_000  # all within one radius of each other, but for a second crowd next to them and two points on their own
+    x = np.concatenate([rnd.uniform(0, 0.7, n), rnd.uniform(1.5, 2.1, n), [0.71, 9.0]])
+    y = np.concatenate([rnd.uniform(0, 0.7, 2 * n), [0.71, 9.0]])
+    tile = pd.DataFrame({"e": 0, "tx": 0, "ty": 0, "x": x, "y": y, "w": 1, "loc_id": np.arange(len(x))})
+    compared, pairs = [], clustering._pairs
+    monkeypatch.setattr(clustering, "_pairs", lambda *a: (compared.append(len(p[0])) or p for p in pairs(*a)))
+    out = clustering._tile_density(tile, [1.0], 20, True)
+    assert sum(compared) < 10 * len(x)  # all pairs would be 800 million
+    assert out[out["kind"] == 0].set_index("other")["count"].loc[[0, n, 2 * n, 2 * n + 1]].tolist() == [20, 20, 20, 1]
+    assert len(out[(out["kind"] == 1) & (out["count"] == 20)]) >= 2
+
+
 def test_forest_links_equal_kruskal_across_regions(spark):
     import random
     rnd = random.Random(8)
