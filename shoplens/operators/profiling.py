@@ -1,7 +1,8 @@
 """Data profiling: completeness, summary statistics, key checks, join coverage and correlations.
 
-Each table is profiled by one aggregate over a single scan; the per-column
-results are then unpivoted into rows.
+Each table is profiled by one aggregate over a single scan, and percentiles by
+sorting the counted values of all its numeric columns across tasks; the
+per-column results are unpivoted into rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .evaluation import running_sums
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -42,7 +45,6 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
         if isinstance(f.dataType, _NUMERIC):
             v = F.when(ok, c.cast("double"))
             aggs += [F.avg(v).alias(f"_mean{i}"), F.stddev_samp(v).alias(f"_sd{i}"), F.min(v).alias(f"_min{i}"),
-                     F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}"),
                      F.max(v).alias(f"_max{i}")]
             specs.append((i, f.name, "num"))
         elif isinstance(f.dataType, _TIMES):
@@ -57,20 +59,47 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     for i, name, kind in specs:
         types = dict((fld.name, fld.dataType) for fld in df.schema.fields)
         if kind == "num":
-            stats = [F.col(f"_mean{i}"), F.col(f"_sd{i}"), F.col(f"_min{i}"), F.col(f"_q{i}")[0],
-                     F.col(f"_q{i}")[1], F.col(f"_q{i}")[2], F.col(f"_max{i}"), null_s, null_s]
+            stats = [F.col(f"_mean{i}"), F.col(f"_sd{i}"), F.col(f"_min{i}"), F.col(f"_max{i}"), null_s, null_s]
         elif kind == "time":
-            stats = [null_d] * 7 + [_iso(F.col(f"_tmin{i}"), types[name]), _iso(F.col(f"_tmax{i}"), types[name])]
+            stats = [null_d] * 4 + [_iso(F.col(f"_tmin{i}"), types[name]), _iso(F.col(f"_tmax{i}"), types[name])]
         else:
-            stats = [null_d] * 7 + [null_s, null_s]
-        names = ["mean", "stddev", "min", "p25", "p50", "p75", "max", "min_text", "max_text"]
+            stats = [null_d] * 4 + [null_s, null_s]
+        names = ["mean", "stddev", "min", "max", "min_text", "max_text"]
         rows.append(F.struct(F.lit(name).alias("column_name"), F.col(f"_p{i}").alias("present"),
                              *[s.alias(n) for s, n in zip(stats, names)]))
-    out = a.select(F.col("_rows").alias("rows"), F.explode(F.array(*rows)).alias("_c"))
-    return out.select(F.lit(table_name).alias("table_name"), "_c.column_name", "rows", "_c.present",
-                      (100 * F.try_divide(F.col("_c.present"), F.col("rows"))).alias("pct_present"),
-                      "_c.mean", "_c.stddev", "_c.min", "_c.p25", "_c.p50", "_c.p75", "_c.max",
-                      "_c.min_text", "_c.max_text")
+    out = a.select(F.col("_rows").alias("rows"), F.explode(F.array(*rows)).alias("_c")).select("rows", "_c.*")
+    numeric = {f.name: F.when(present(F.col(f"`{f.name}`"), f.dataType), F.col(f"`{f.name}`").cast("double"))
+               for f in df.schema.fields if isinstance(f.dataType, _NUMERIC)}
+    if numeric:
+        out = out.join(percentiles(df, numeric, {"p25": 0.25, "p50": 0.5, "p75": 0.75}), "column_name", "left")
+    else:
+        out = out.select("*", *[null_d.alias(p) for p in ("p25", "p50", "p75")])
+    return out.select(F.lit(table_name).alias("table_name"), "column_name", "rows", "present",
+                      (100 * F.try_divide(F.col("present"), F.col("rows"))).alias("pct_present"),
+                      "mean", "stddev", "min", "p25", "p50", "p75", "max", "min_text", "max_text")
+
+
+def percentiles(df: DataFrame, values: dict[str, Column], fractions: dict[str, float]) -> DataFrame:
+    """Exact percentiles, interpolated linearly, of several value columns: column_name and one column per fraction.
+
+    Equal values are counted first and the distinct ones sorted across tasks, so a column of ids fits too.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), v.alias("v")) for n, v in values.items()]))
+    counts = df.select(each.alias("_v")).select("_v.*").where(F.col("v").isNotNull()) \
+        .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    upto = running_sums(counts, [F.col("column_name").asc(), F.col("v").asc()], ["n"])
+    size = upto.groupBy("column_name").agg(F.min(F.col("n_cum") - F.col("n")).alias("_before"), F.sum("n").alias("_size"))
+    x = upto.join(F.broadcast(size), "column_name").withColumn("_end", F.col("n_cum") - F.col("_before"))
+    found, out = [], []
+    for name, p in fractions.items():
+        at = F.lit(p) * (F.col("_size") - 1)
+        for side, place in (("low", F.floor(at)), ("high", F.ceil(at))):
+            here = (place < F.col("_end")) & (place >= F.col("_end") - F.col("n"))
+            found.append(F.max(F.when(here, F.col("v"))).alias(f"_{side}_{name}"))
+        low, high = F.col(f"_low_{name}"), F.col(f"_high_{name}")
+        out.append(F.when(F.floor(at) == F.ceil(at), low)
+                   .otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high).alias(name))
+    return x.groupBy("column_name", "_size").agg(*found).select("column_name", *out)
 
 
 def preview(df: DataFrame, key: Sequence[str], table_name: str, n: int = 5) -> DataFrame:

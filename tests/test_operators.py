@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.geo import haversine_km
-from shoplens.operators import (baskets, clustering, distributions, evaluation, joins, neighbors, ranking,
-                                sampling, timeseries)
+from shoplens.operators import (baskets, clustering, distributions, evaluation, joins, models, neighbors, profiling,
+                                ranking, sampling, timeseries)
 
 
 def test_range_lookup_first_match_and_misses(spark):
@@ -394,3 +394,11 @@ def test_encoding_keeps_every_level(spark):
     from shoplens.operators.features import fit_encoding
     df = spark.range(1500).select(F.col("id").cast("string").alias("c"))
     assert len(fit_encoding(df, [], ["c"]).levels["c"]) == 1500
+
+
+def test_profile_percentiles_need_no_single_task(spark):
+    df = spark.createDataFrame([(i, float(i % 3), None) for i in range(10)] + [(None, float("nan"), None)], "id long, v double, e int")
+    out = profiling.profile(df, "t")
+    assert "percentile" not in out._jdf.queryExecution().optimizedPlan().toString()  # it gathers a column in one task
+    got = {r["column_name"]: (r["p25"], r["p50"], r["p75"]) for r in out.collect()}
+    assert got == {"id": (2.25, 4.5, 6.75), "v": (0.0, 1.0, 1.75), "e": (None, None, None)}
