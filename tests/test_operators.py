@@ -402,3 +402,16 @@ def test_profile_percentiles_need_no_single_task(spark):
     assert "percentile" not in out._jdf.queryExecution().optimizedPlan().toString()  # it gathers a column in one task
     got = {r["column_name"]: (r["p25"], r["p50"], r["p75"]) for r in out.collect()}
     assert got == {"id": (2.25, 4.5, 6.75), "v": (0.0, 1.0, 1.75), "e": (None, None, None)}
+
+
+def test_weighted_logistic_grid_reads_equal_rows_once(spark, monkeypatch):
+    from pyspark.ml.linalg import Vectors
+    rows = [(Vectors.dense([float(i % 3), float(i % 2)]), float(i % 5 == 0)) for i in range(300)]
+    df = spark.createDataFrame(rows, ["features", "label"])
+    seen, plain = [], type(df).mapInPandas
+    monkeypatch.setattr(type(df), "mapInPandas", lambda read, *a: (seen.append(read.count()), plain(read, *a))[1])
+    beta, = models.fit_weighted_logistic_grid(df, [0.7], 2)
+    assert set(seen) == {12}  # six points with either label
+    x, y = np.array([[*f, 1.0] for f, _ in rows]), np.array([v for _, v in rows])
+    gradient = x.T @ (np.where(y == 1, 0.7, 0.3) * (1 / (1 + np.exp(-x @ beta)) - y)) + beta * [1, 1, 0]
+    assert np.abs(gradient).max() < 1e-6
