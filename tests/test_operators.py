@@ -415,3 +415,10 @@ def test_weighted_logistic_grid_reads_equal_rows_once(spark, monkeypatch):
     x, y = np.array([[*f, 1.0] for f, _ in rows]), np.array([v for _, v in rows])
     gradient = x.T @ (np.where(y == 1, 0.7, 0.3) * (1 / (1 + np.exp(-x @ beta)) - y)) + beta * [1, 1, 0]
     assert np.abs(gradient).max() < 1e-6
+
+
+def test_threshold_sweep_counts_the_rows_that_a_row_stands_for(spark):
+    plain = spark.createDataFrame([(1, 0.9)] * 3 + [(0, 0.9)] + [(1, 0.2)] * 2, "label int, score double")
+    merged = plain.groupBy("label", "score").agg(F.count(F.lit(1)).alias("n"))
+    want = evaluation.threshold_sweep(plain, "label", "score", [0.1, 0.5]).collect()
+    assert sorted(evaluation.threshold_sweep(merged, "label", "score", [0.1, 0.5], rows="n").collect()) == sorted(want)
