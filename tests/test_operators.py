@@ -293,6 +293,17 @@ def test_dbscan_compares_few_points_of_crowded_cells(monkeypatch):
     assert len(out[(out["kind"] == 1) & (out["count"] == 20)]) >= 2
 
 
+def test_crowded_cells_link_by_points_other_than_the_outermost():
+    side = 1 / math.sqrt(2)
+    left, right = [(0.69, 0.02)] * 10 + [(0.6, 0.69)] * 10, [(2 * side + 0.01, 0.7)] * 10 + [(2 * side + 0.2, 0.01)] * 10
+    x, y = np.array(left + right).T
+    tile = pd.DataFrame({"e": 0, "tx": 0, "ty": 0, "x": x, "y": y, "w": 1, "loc_id": np.arange(len(x))})
+    for eps2, near in ((1.0, True), (0.5, False)):
+        assert clustering._touching(np.array(left), np.array(right), eps2) is near
+    out = clustering._tile_density(tile, [1.0], 20, True)
+    assert out[out["kind"] == 1]["count"].tolist() == [20]
+
+
 def test_forest_links_equal_kruskal_across_regions(spark):
     import random
     rnd = random.Random(8)
