@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from shoplens.functions.geo import haversine_km
@@ -355,6 +356,27 @@ def test_knn_matches_brute_force(spark):
         assert [n for _, n in sorted(by_q[i])] == [t[0] for t in want]
 
 
+def test_first_trees_are_the_forest_fitted_with_them(spark):
+    rng = np.random.default_rng(6)
+    rows = spark.createDataFrame([(float(x[0] + x[1] > 1), x.tolist()) for x in rng.random((300, 2))], "label double, f array<double>") \
+        .select("label", array_to_vector("f").alias("features"))
+    forest = models.fit_forest(rows, 6, 4)
+    votes = [[r[0] for r in t.transform(rows).select(vector_to_array("probability")[1]).collect()] for t in forest.trees]
+    y = np.array([r.label for r in rows.select("label").collect()])
+    want = [((np.mean(votes[:n], axis=0) > 0.5) == y).mean() for n in (1, 3, 6)]
+    assert models.forest_accuracies(forest, rows, [1, 3, 6]) == pytest.approx(want)
+
+
+def test_forest_settings_share_fits(spark, sf0001, monkeypatch):
+    from shoplens.plans import visitors
+    fits, fit = [], models.fit_forest
+    monkeypatch.setattr(models, "fit_forest", lambda *args: fits.append(args[1:]) or fit(*args))
+    grid = {"num_trees": [2, 3], "max_depth": [2], "feature_subset": ["sqrt", "log2"]}
+    rows = visitors.conversion_forest_grid_search(spark, sf0001, grid, folds=2).collect()
+    assert len(rows) == 4 and sum(r.best for r in rows) == 1 and all(0.9 < r.mean_score <= 1 for r in rows)
+    assert len(fits) == 2
+
+
 def test_smallest_by_hash_is_exact(spark):
     from shoplens.functions.hashing import seeded_hash
     df = spark.range(5000).withColumnRenamed("id", "k")
