@@ -377,6 +377,13 @@ def test_forest_settings_share_fits(spark, sf0001, monkeypatch):
     assert len(fits) == 2
 
 
+def test_deep_forests_keep_each_rows_place(spark):
+    rows = spark.createDataFrame([(float(i % 2), [float(i)]) for i in range(20)], "label double, f array<double>") \
+        .select("label", array_to_vector("f").alias("features"))
+    forest = models.fit_forest(rows, 2)
+    assert forest.getCacheNodeIds() and forest.getMaxMemoryInMB() > 256
+
+
 def test_smallest_by_hash_is_exact(spark):
     from shoplens.functions.hashing import seeded_hash
     df = spark.range(5000).withColumnRenamed("id", "k")
