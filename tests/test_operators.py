@@ -356,6 +356,31 @@ def test_knn_matches_brute_force(spark):
         assert [n for _, n in sorted(by_q[i])] == [t[0] for t in want]
 
 
+def test_kth_neighbour_distance_in_crowded_places_and_across_regions(spark):
+    rng = np.random.default_rng(3)
+    xy = np.vstack([rng.random((700, 2)) * 1e-3, rng.integers(6, size=(200, 2)) / 10.0, [[50.0, 50.0]], np.zeros((30, 2))])
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(xy)] + [(-1, None, 1.0)], "id long, x double, y double")
+    d = np.sort(np.sqrt((xy[:, 0, None] - xy[:, 0]) ** 2 + (xy[:, 1, None] - xy[:, 1]) ** 2), axis=1)
+    for region_rows in (40, 100_000):
+        got = {r.id: r.kd for r in clustering.kth_neighbor_distance(df, "id", "x", "y", 4, region_rows=region_rows).collect()}
+        assert got == dict(enumerate(d[:, 4].tolist()))
+    few = clustering.kth_neighbor_distance(df.where("id < 4"), "id", "x", "y", 4).collect()
+    assert [r.kd for r in few] == [None] * 4
+
+
+def test_nearest_search_measures_few_distances_of_crowded_points():
+    class Counted(np.ndarray):
+        squares = 0
+
+        def __pow__(self, n):
+            Counted.squares += self.size
+            return super().__pow__(n)
+
+    xy = (np.random.default_rng(4).random((20_000, 2)) * 1e-6).view(Counted)
+    assert np.isfinite(clustering._nearest_squared(xy, None, xy, 5)).all()
+    assert 0 < Counted.squares < 1000 * len(xy)
+
+
 def test_first_trees_are_the_forest_fitted_with_them(spark):
     rng = np.random.default_rng(6)
     rows = spark.createDataFrame([(float(x[0] + x[1] > 1), x.tolist()) for x in rng.random((300, 2))], "label double, f array<double>") \
