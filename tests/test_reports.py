@@ -68,3 +68,9 @@ def test_recommendations_break_ties_by_item_and_leave_out_what_a_user_has(spark)
     has = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (2, 3), (3, 1), (4, 9)], "user_id long, item_id int")
     got = {(r.user_id, r.position): (r.item_id, r.score) for r in baskets.recommend(has, "user_id", "item_id").collect()}
     assert got == {(3, 1): (2, pytest.approx(2 / 6 ** 0.5)), (3, 2): (3, pytest.approx(2 / 6 ** 0.5))}
+
+
+def test_recommendations_deal_out_rows_by_user_once(spark):
+    has = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (2, 12)], "user_id int, item_id int")
+    plan = baskets.recommend(has, "user_id", "item_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Final Plan")[0].count("Exchange hashpartitioning(user_id") == 1
