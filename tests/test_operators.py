@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -340,6 +341,17 @@ def test_connected_components_long_chain_and_keys(spark):
     assert [got[(2, n)] for n in (3, 7, 9, 20, 21, 40)] == [3, 3, 3, 20, 20, 40]
 
 
+def test_connected_components_stay_plannable(spark, capsys):
+    order = np.random.default_rng(3).permutation(100).tolist()
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    found = clustering.connected_components(spark.range(100).toDF("node"), edges)
+    assert found.where("label = 0").count() == 100
+    capsys.readouterr()
+    found.explain("cost")
+    # the estimated size is that of the rows, not a product over all joins (some 10^1000 bytes)
+    assert re.search(r"sizeInBytes=[0-9.]+ [KM]?i?B", capsys.readouterr().out)
+
+
 def test_knn_matches_brute_force(spark):
     import random
     rnd = random.Random(9)
