@@ -220,6 +220,23 @@ def test_silhouette_known_point(spark):
     assert out[1] == pytest.approx(9.5 / 10.5)
 
 
+def test_kmeans_for_several_k_reads_rows_once_a_round(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    x = np.concatenate([random.normal(at, 0.1, (100, 2)) for at in ((0, 0), (0, 5), (5, 0), (9, 9))])
+    df = spark.createDataFrame([(v.tolist(),) for v in x], "f array<double>").select(array_to_vector("f").alias("features")).cache()
+    reads, fits, sums, fit = [], [], clustering._cluster_sums, clustering.fit_kmeans
+    monkeypatch.setattr(clustering, "_cluster_sums", lambda rows, centers: reads.append(len(centers)) or sums(rows, centers))
+    monkeypatch.setattr(clustering, "fit_kmeans", lambda *a, **b: fits.append(1) or fit(*a, **b))
+    found = clustering.fit_kmeans_for_each(df, [2, 3, 4])
+    assert len(fits) == 1 and reads[1] == 3
+    for k, (centers, cost) in found.items():
+        gap = ((x[:, None] - centers) ** 2).sum(2)
+        assert len(centers) == k and cost == pytest.approx(gap.min(1).sum())
+        assert np.allclose(centers, [x[gap.argmin(1) == j].mean(0) for j in range(k)], atol=1e-5)
+    assert found[4][1] < 12  # the four groups, each within itself
+    assert df.select(vector_to_array("features").alias("f")).select(clustering.nearest_center("f", found[4][0])).distinct().count() == 4
+
+
 def test_dbscan_known_case_and_noise(spark):
     pts = [(1, 0.0), (2, 1.0), (3, 2.0), (4, 10.0), (5, 11.0), (6, 50.0)]
     df = spark.createDataFrame([(i, x, 0.0) for i, x in pts], "id long, x double, y double")
